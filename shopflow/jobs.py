@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow import schemas
-from shopflow.plans import gold, silver
+from shopflow.plans import gold, metrics, silver
 from shopflow.session import configure, new_run_dir
 from shopflow.sources.queue import read_queue_messages
 from shopflow.sources.tables import write_and_read
@@ -97,3 +97,155 @@ def list_items_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     view = gold.list_items_engagement(messages(spark, data_dir))
     view.createOrReplaceTempView("master_list_items_engagement")
     return view
+
+
+# ---- shared inputs ------------------------------------------------------------
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.fact_events(messages(spark, data_dir))
+
+
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.engagement_rows(messages(spark, data_dir))
+
+
+def _view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rows(spark, data_dir).where("item_list_name IS NOT NULL")
+
+
+# ---- metrics ------------------------------------------------------------------
+
+
+def list_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which item lists engage users most: engagement-view rows per list name."""
+    return metrics.list_frequency(gold.list_items_engagement(messages(spark, data_dir)))
+
+
+def list_impressions_job(spark, data_dir):
+    return metrics.list_impressions(_view(spark, data_dir))
+
+
+def list_ctr_job(spark, data_dir):
+    return metrics.list_ctr(_view(spark, data_dir))
+
+
+def list_position_ctr_job(spark, data_dir):
+    return metrics.list_position_ctr(_view(spark, data_dir))
+
+
+def list_name_variants_job(spark, data_dir):
+    return metrics.list_name_variants(_view(spark, data_dir))
+
+
+def top_products_per_list_job(spark, data_dir, k: int = 10):
+    return metrics.top_products_per_list(_view(spark, data_dir), k)
+
+
+def product_impressions_job(spark, data_dir):
+    return metrics.product_impressions(_rows(spark, data_dir))
+
+
+def product_funnel_job(spark, data_dir):
+    return metrics.product_funnel(_rows(spark, data_dir))
+
+
+def brand_category_funnel_job(spark, data_dir):
+    return metrics.brand_category_funnel(_rows(spark, data_dir))
+
+
+def revenue_by_product_job(spark, data_dir):
+    return metrics.revenue_by_product(_rows(spark, data_dir))
+
+
+def discount_conversion_job(spark, data_dir):
+    return metrics.discount_conversion(_rows(spark, data_dir))
+
+
+def installment_usage_job(spark, data_dir):
+    m = messages(spark, data_dir)
+    items = silver.silver_items_from(silver.with_items(m), keep=["event_name"])
+    return metrics.installment_usage(items)
+
+
+def heavy_hitter_products_job(spark, data_dir, k: int = 50):
+    return metrics.heavy_hitter_products(_rows(spark, data_dir), k)
+
+
+def latest_item_attributes_job(spark, data_dir):
+    m = messages(spark, data_dir)
+    items = silver.silver_items_from(silver.with_items(m), keep=["event_timestamp_micros"])
+    return metrics.latest_item_attributes(items)
+
+
+def session_summary_job(spark, data_dir):
+    return metrics.session_summary(_events(spark, data_dir))
+
+
+def bounce_rate_job(spark, data_dir):
+    return metrics.bounce_rate(_events(spark, data_dir))
+
+
+def cart_abandonment_job(spark, data_dir):
+    return metrics.cart_abandonment(_events(spark, data_dir))
+
+
+def time_to_purchase_job(spark, data_dir):
+    return metrics.time_to_purchase(_events(spark, data_dir))
+
+
+def session_entry_lists_job(spark, data_dir):
+    return metrics.session_entry_lists(_events(spark, data_dir), _rows(spark, data_dir))
+
+
+def funnel_step_transitions_job(spark, data_dir):
+    return metrics.funnel_step_transitions(_events(spark, data_dir))
+
+
+def user_session_counts_job(spark, data_dir):
+    return metrics.user_session_counts(_events(spark, data_dir))
+
+
+def approx_session_duration_quantiles_job(spark, data_dir):
+    return metrics.approx_session_duration_quantiles(metrics.session_summary(_events(spark, data_dir)))
+
+
+def event_summary_job(spark, data_dir):
+    return metrics.event_summary(_events(spark, data_dir))
+
+
+def hourly_event_counts_job(spark, data_dir):
+    return metrics.hourly_event_counts(_events(spark, data_dir))
+
+
+def daily_active_users_job(spark, data_dir):
+    return metrics.daily_active_users(_events(spark, data_dir))
+
+
+def platform_daily_mix_job(spark, data_dir):
+    return metrics.platform_daily_mix(_events(spark, data_dir))
+
+
+def bot_user_flags_job(spark, data_dir, max_events_per_minute: int = 30):
+    return metrics.bot_user_flags(_events(spark, data_dir), max_events_per_minute)
+
+
+def user_cohort_retention_job(spark, data_dir):
+    return metrics.user_cohort_retention(_events(spark, data_dir))
+
+
+def first_platform_per_user_job(spark, data_dir):
+    return metrics.first_platform_per_user(messages(spark, data_dir))
+
+
+def latest_platform_per_user_job(spark, data_dir):
+    return metrics.latest_platform_per_user(messages(spark, data_dir))
+
+
+def trailing_7day_metrics_job(spark, data_dir, as_of: str | None = None):
+    """Seven-day metrics ending at ``as_of`` (default: the latest event date)."""
+    events = _events(spark, data_dir)
+    as_of = as_of or metrics.latest_event_date(events)
+    if as_of is None:
+        return metrics.trailing_window_metrics(events, _view(spark, data_dir), "1970-01-01").limit(0)
+    return metrics.trailing_window_metrics(events, _view(spark, data_dir), as_of)
