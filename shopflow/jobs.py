@@ -12,12 +12,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow import schemas
-from shopflow.plans import gold, metrics, silver
-from shopflow.session import configure, new_run_dir
+from shopflow.plans import gold, history, incremental, metrics, quality, silver
+from shopflow.session import configure, new_run_dir, storage_root
 from shopflow.sources.queue import read_queue_messages
-from shopflow.sources.tables import write_and_read
+from shopflow.sources.tables import read_table, write_and_read, write_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,11 +47,7 @@ def silver_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the silver events table."""
     events = silver.silver_events(messages(spark, data_dir))
     path = os.path.join(new_run_dir(spark, "tables"), "silver_events")
-    from pyspark.sql import functions as F
-
     dated = events.withColumn("event_date", F.date_format("event_timestamp", "yyyy-MM-dd"))
-    from shopflow.sources.tables import write_table, read_table
-
     write_table(dated, path, "event_date")
     schema = schemas.struct(*[(f.name, f.dataType) for f in schemas.SILVER_EVENTS.fields],
                             ("event_date", schemas.StringType()))
@@ -249,3 +246,135 @@ def trailing_7day_metrics_job(spark, data_dir, as_of: str | None = None):
     if as_of is None:
         return metrics.trailing_window_metrics(events, _view(spark, data_dir), "1970-01-01").limit(0)
     return metrics.trailing_window_metrics(events, _view(spark, data_dir), as_of)
+
+
+# ---- quality ------------------------------------------------------------------
+
+
+def quarantine_messages_job(spark, data_dir):
+    """Write failed deliveries with their reasons to a quarantine table and return it."""
+    q = silver.quarantine(deliveries(spark, data_dir))
+    path = os.path.join(new_run_dir(spark, "tables"), "quarantine")
+    write_table(q, path)
+    return spark.read.parquet(path).select("message_id", "receipt_handle", "received_at", "reasons", "body")
+
+
+def redelivery_report_job(spark, data_dir):
+    return quality.redelivery_report(deliveries(spark, data_dir))
+
+
+def delivery_accounting_job(spark, data_dir):
+    """Outcome counts of a batch, appended to a run log under the storage folder."""
+    counts = quality.delivery_accounting(spark, deliveries(spark, data_dir), loaded_events(spark, data_dir))
+    log = os.path.join(new_run_dir(spark, "logs"), "delivery_accounting")
+    write_table(counts.withColumn("logged_at", F.current_timestamp()), log, mode="append")
+    return spark.read.parquet(log).select("outcome", "deliveries")
+
+
+def unknown_values_report_job(spark, data_dir):
+    return quality.unknown_values_report(silver.silver_events(messages(spark, data_dir)))
+
+
+def late_arrival_report_job(spark, data_dir, threshold_minutes: int = 60):
+    return quality.late_arrival_report(messages(spark, data_dir), threshold_minutes)
+
+
+def replayed_events_report_job(spark, data_dir):
+    return quality.replayed_events_report(messages(spark, data_dir))
+
+
+def items_per_event_distribution_job(spark, data_dir):
+    return quality.items_per_event_distribution(silver.with_items(messages(spark, data_dir)))
+
+
+def item_field_inventory_job(spark, data_dir):
+    return quality.item_field_inventory(silver.item_texts(messages(spark, data_dir)))
+
+
+def approx_distinct_users_per_list_job(spark, data_dir):
+    return quality.approx_distinct_users_per_list(_view(spark, data_dir))
+
+
+def _layer_tables(spark, data_dir) -> dict[str, DataFrame]:
+    """All six layer tables over one checkpointed set of silver messages."""
+    m = messages(spark, data_dir)
+    storage_root(spark)
+    m = silver.with_items(m).checkpoint()
+    return {
+        "silver_events": silver.silver_events(m),
+        "silver_items": silver.silver_items_from(m),
+        "fact_events": gold.fact_events(m),
+        "fact_event_items": gold.fact_event_items_from(m),
+        "dim_items": gold.dim_items_from(m),
+        "dim_users": gold.dim_users(m),
+    }
+
+
+def integrity_audit_job(spark, data_dir):
+    return quality.integrity_audit(_layer_tables(spark, data_dir))
+
+
+def layer_row_counts_job(spark, data_dir):
+    layers = {name: spec[0] for name, spec in schemas.TABLES.items()}
+    return quality.layer_row_counts(_layer_tables(spark, data_dir), layers)
+
+
+def column_profile_job(spark, data_dir):
+    return quality.column_profile(gold.list_items_engagement(messages(spark, data_dir)))
+
+
+def item_history_scd2_job(spark, data_dir):
+    """Write and return the type-2 product history."""
+    m = messages(spark, data_dir)
+    items = silver.silver_items_from(silver.with_items(m), keep=["event_timestamp_micros"])
+    path = os.path.join(new_run_dir(spark, "tables"), "item_history")
+    hist = history.item_history_scd2(items)
+    write_table(hist, path)
+    return spark.read.schema(hist.schema).parquet(path)
+
+
+# ---- incremental --------------------------------------------------------------
+
+
+def loaded_events(spark, data_dir):
+    configure(spark)
+    return spark.read.parquet(table_path(data_dir, "loaded_events"))
+
+
+def loaded_events_dedup_repair_job(spark, data_dir):
+    """Rewrite the loaded event facts without double-loaded copies, as a new snapshot."""
+    repaired = incremental.dedup_loaded_events(loaded_events(spark, data_dir))
+    path = os.path.join(new_run_dir(spark, "tables"), "fact_events_repaired")
+    write_table(repaired, path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
+def incremental_events_load_job(spark, data_dir):
+    return incremental.incremental_events(messages(spark, data_dir), loaded_events(spark, data_dir))
+
+
+def sessionize_with_history_job(spark, data_dir):
+    return incremental.sessionize_with_history(messages(spark, data_dir), loaded_events(spark, data_dir))
+
+
+def upsert_dim_users_job(spark, data_dir):
+    """Merge the batch's users into the prior user dimension; written as a new snapshot."""
+    prior = spark.read.parquet(table_path(data_dir, "user_dim_prior"))
+    merged = incremental.upsert_dim_users(prior, gold.dim_users(messages(spark, data_dir)))
+    path = os.path.join(new_run_dir(spark, "tables"), "dim_users")
+    write_table(merged, path)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def upsert_dim_items_job(spark, data_dir):
+    """Merge the batch's products into the prior product dimension; written as a new snapshot."""
+    prior = spark.read.parquet(table_path(data_dir, "item_dim_prior"))
+    merged = incremental.upsert_dim_items(prior, gold.dim_items(messages(spark, data_dir)))
+    path = os.path.join(new_run_dir(spark, "tables"), "dim_items")
+    write_table(merged, path)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def sessions_since_load_job(spark, data_dir):
+    prior = spark.read.parquet(table_path(data_dir, "user_dim_prior"))
+    return incremental.sessions_since_load(loaded_events(spark, data_dir), prior)

@@ -74,7 +74,11 @@ def fact_event_items(messages: DataFrame) -> DataFrame:
     Every silver event is an event fact, so the existence check against the
     event facts is implied by building both from the same messages.
     """
-    items = silver_items_from(with_items(messages))
+    return fact_event_items_from(with_items(messages))
+
+
+def fact_event_items_from(messages_with_items: DataFrame) -> DataFrame:
+    items = silver_items_from(messages_with_items)
     return items.select(*fact_item_columns(items))
 
 
@@ -110,7 +114,11 @@ def dim_items(messages: DataFrame) -> DataFrame:
     ``max_by`` over (event time, message id, item index) aggregates map-side, so a
     popular product is combined per partition before the shuffle.
     """
-    items = silver_items_from(with_items(messages), keep=["event_timestamp_micros"])
+    return dim_items_from(with_items(messages))
+
+
+def dim_items_from(messages_with_items: DataFrame) -> DataFrame:
+    items = silver_items_from(messages_with_items, keep=["event_timestamp_micros"])
     items = items.where(F.col("item_id").isNotNull())
     order = F.struct("event_timestamp_micros", "message_id", "item_index")
     latest = F.max_by(F.struct(*ITEM_ATTRIBUTES), order)

@@ -211,3 +211,19 @@ def quarantine(deliveries: DataFrame) -> DataFrame:
     return decode_deliveries(deliveries).where(~F.col("is_valid")).select(
         "message_id", "receipt_handle", "received_at", "reasons", "body"
     )
+
+
+def item_texts(messages: DataFrame) -> DataFrame:
+    """One row per normalised item with its own JSON text (``item_json``, repeated keys kept)
+    and its parsed ``item_params``; used to inventory the fields that actually arrive."""
+    as_list = F.from_json(F.col("items_text"), "array<string>")
+    needs_text = as_list.isNull() & F.ltrim(F.col("items_text")).startswith("[")
+    parsed = _parse_item_text(F.when(needs_text, F.col("items_text")))
+    array_text = F.when(as_list.isNotNull(), F.col("items_text")).otherwise(parsed["json"])
+    elements = messages.select(
+        "message_id", F.explode(F.from_json(array_text, "array<string>")).alias("item_json")
+    ).where(F.col("item_json").isNotNull())
+    item = F.from_json("item_json", ITEMS.elementType)
+    return elements.withColumn("_item", item).where(F.col("_item").isNotNull()).select(
+        "message_id", "item_json", F.col("_item.item_params").alias("item_params")
+    )
