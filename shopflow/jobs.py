@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schemas
-from shopflow.plans import gold, history, incremental, metrics, quality, silver
-from shopflow.session import configure, new_run_dir, storage_root
+from shopflow.plans import gold, history, incremental, layers, metrics, quality, silver
+from shopflow.sources import bronze
+from shopflow.streaming import pipeline
+from shopflow.session import configure, new_run_dir
 from shopflow.sources.queue import read_queue_messages
 from shopflow.sources.tables import read_table, write_and_read, write_table
 
@@ -297,17 +299,7 @@ def approx_distinct_users_per_list_job(spark, data_dir):
 
 def _layer_tables(spark, data_dir) -> dict[str, DataFrame]:
     """All six layer tables over one checkpointed set of silver messages."""
-    m = messages(spark, data_dir)
-    storage_root(spark)
-    m = silver.with_items(m).checkpoint()
-    return {
-        "silver_events": silver.silver_events(m),
-        "silver_items": silver.silver_items_from(m),
-        "fact_events": gold.fact_events(m),
-        "fact_event_items": gold.fact_event_items_from(m),
-        "dim_items": gold.dim_items_from(m),
-        "dim_users": gold.dim_users(m),
-    }
+    return layers.build_tables(messages(spark, data_dir))
 
 
 def integrity_audit_job(spark, data_dir):
@@ -378,3 +370,111 @@ def upsert_dim_items_job(spark, data_dir):
 def sessions_since_load_job(spark, data_dir):
     prior = spark.read.parquet(table_path(data_dir, "user_dim_prior"))
     return incremental.sessions_since_load(loaded_events(spark, data_dir), prior)
+
+
+# ---- bronze files -------------------------------------------------------------
+
+
+def landed_files(spark, data_dir):
+    """The landing zone's file inventory (path, content, size, modified_at)."""
+    configure(spark)
+    return spark.read.schema(schemas.LANDED_FILES).parquet(table_path(data_dir, "landed_files"))
+
+
+def bronze_file_scan_job(spark, data_dir):
+    return bronze.bronze_file_scan(landed_files(spark, data_dir))
+
+
+def bronze_date_range_scan_job(spark, data_dir, start_date: str | None = None, end_date: str | None = None):
+    return bronze.bronze_date_range(landed_files(spark, data_dir), start_date, end_date)
+
+
+def bronze_read_stats_job(spark, data_dir):
+    return bronze.bronze_read_stats(landed_files(spark, data_dir))
+
+
+def silver_events_from_bronze_job(spark, data_dir):
+    """Silver events from stored files; unreadable files are written to a quarantine by path."""
+    files = landed_files(spark, data_dir)
+    write_table(bronze.unreadable_files(files), os.path.join(new_run_dir(spark, "quarantine"), "bronze_files"))
+    events = silver.silver_events(bronze.bronze_messages(files))
+    return _stored_silver_events(spark, events)
+
+
+def _stored_silver_events(spark, events: DataFrame) -> DataFrame:
+    path = os.path.join(new_run_dir(spark, "tables"), "silver_events")
+    staged, part = layers._with_partition("silver_events", events)
+    write_table(staged, path, part)
+    return layers.read_export(spark, os.path.dirname(path), "silver_events")
+
+
+# ---- streaming ----------------------------------------------------------------
+
+
+def _queue_stream(spark, data_dir):
+    configure(spark)
+    return pipeline.queue_stream(spark, data_dir, "queue_messages.parquet", max_files_per_trigger=1)
+
+
+def land_bronze_job(spark, data_dir):
+    """Land the queue as a stream into bronze (partitioned by ingest date) and return the landed rows."""
+    run = new_run_dir(spark, "streams")
+    q = pipeline.land_bronze(_queue_stream(spark, data_dir), os.path.join(run, "bronze"), os.path.join(run, "ck"))
+    q.awaitTermination()
+    landed = spark.read.schema(
+        "message_id string, receipt_handle string, body string, body_is_json boolean, ingest_date string"
+    ).parquet(os.path.join(run, "bronze"))
+    return landed.select("message_id", "receipt_handle", "ingest_date", "body", "body_is_json")
+
+
+def stream_sessions_job(spark, data_dir):
+    run = new_run_dir(spark, "streams")
+    out = os.path.join(run, "sessions")
+    q = pipeline.stream_sessions(_queue_stream(spark, data_dir), out, os.path.join(run, "ck"))
+    q.awaitTermination()
+    return spark.read.parquet(out).select("user_id", "session_start", "session_end", "events")
+
+
+def stream_hourly_list_activity_job(spark, data_dir):
+    run = new_run_dir(spark, "streams")
+    out = os.path.join(run, "hourly")
+    q = pipeline.stream_hourly_list_activity(_queue_stream(spark, data_dir), out, os.path.join(run, "ck"))
+    q.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def streaming_gold_load_job(spark, data_dir):
+    """Drive silver and event facts from the queue stream; return the event facts after all input."""
+    run = new_run_dir(spark, "streams")
+    q, load = pipeline.start_gold_load(_queue_stream(spark, data_dir), os.path.join(run, "gold"), os.path.join(run, "ck"))
+    q.awaitTermination()
+    return load.current_facts(spark).select(*schemas.FACT_EVENTS.fieldNames())
+
+
+def stream_dedup_watermarked_job(spark, data_dir, delay: str = "2 hours"):
+    run = new_run_dir(spark, "streams")
+    out = os.path.join(run, "dedup")
+    stream = pipeline.watermarked_dedup(_queue_stream(spark, data_dir), delay)
+    q = (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(run, "ck"))
+         .trigger(availableNow=True).start(out))
+    q.awaitTermination()
+    return spark.read.schema(stream.schema).parquet(out)
+
+
+# ---- exports and the layered run ----------------------------------------------
+
+
+def export_layer_snapshots_job(spark, data_dir):
+    tables = layers.build_tables(messages(spark, data_dir))
+    return layers.export_tables(spark, tables, new_run_dir(spark, "exports"))
+
+
+def parquet_snapshot_read_job(spark, data_dir, table: str = "fact_events"):
+    """Export the event facts, then read them back with the declared schema."""
+    root = new_run_dir(spark, "exports")
+    layers.export_tables(spark, {table: layers.build_tables(messages(spark, data_dir))[table]}, root).collect()
+    return layers.read_export(spark, root, table)
+
+
+def layered_load_run_job(spark, data_dir, target_layer: str = "gold"):
+    return layers.run_layers(spark, deliveries(spark, data_dir), new_run_dir(spark, "layers"), target_layer)
