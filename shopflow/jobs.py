@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schemas
-from shopflow.plans import gold, history, incremental, layers, metrics, quality, silver
+from shopflow.plans import gold, history, incremental, layers, metrics, models, quality, silver
 from shopflow.sources import bronze
 from shopflow.streaming import pipeline
-from shopflow.session import configure, new_run_dir
+from shopflow.session import configure, new_run_dir, storage_root
 from shopflow.sources.queue import read_queue_messages
 from shopflow.sources.tables import read_table, write_and_read, write_table
 
@@ -478,3 +478,25 @@ def parquet_snapshot_read_job(spark, data_dir, table: str = "fact_events"):
 
 def layered_load_run_job(spark, data_dir, target_layer: str = "gold"):
     return layers.run_layers(spark, deliveries(spark, data_dir), new_run_dir(spark, "layers"), target_layer)
+
+
+# ---- models -------------------------------------------------------------------
+
+
+def session_purchase_propensity_job(spark, data_dir):
+    """Fit purchase propensity on training sessions, save the model, score the held-out sessions."""
+    m = messages(spark, data_dir)
+    storage_root(spark)
+    feats = models.session_features(gold.fact_events(m), gold.engagement_rows(m)).checkpoint()
+    model = models.fit_propensity(feats.where(~models.is_test_session()))
+    model.write().overwrite().save(os.path.join(new_run_dir(spark, "models"), "purchase_propensity"))
+    return models.score_propensity(model, feats.where(models.is_test_session()))
+
+
+def user_engagement_segments_job(spark, data_dir, k: int = 4):
+    """Cluster users by session and funnel statistics; the fitted model is saved."""
+    storage_root(spark)
+    feats = models.user_features(_events(spark, data_dir)).checkpoint()
+    model = models.fit_segments(feats, k)
+    model.write().overwrite().save(os.path.join(new_run_dir(spark, "models"), "engagement_segments"))
+    return models.assign_segments(model, feats)
