@@ -20,7 +20,7 @@ from shopflow.sources import bronze
 from shopflow.streaming import pipeline
 from shopflow.session import configure, new_run_dir, storage_root
 from shopflow.sources.queue import read_queue_messages
-from shopflow.sources.tables import read_table, write_and_read, write_table
+from shopflow.sources.tables import read_table, spread, write_and_read, write_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -378,7 +378,7 @@ def sessions_since_load_job(spark, data_dir):
 def landed_files(spark, data_dir):
     """The landing zone's file inventory (path, content, size, modified_at)."""
     configure(spark)
-    return spark.read.schema(schemas.LANDED_FILES).parquet(table_path(data_dir, "landed_files"))
+    return spread(spark.read.schema(schemas.LANDED_FILES).parquet(table_path(data_dir, "landed_files")))
 
 
 def bronze_file_scan_job(spark, data_dir):

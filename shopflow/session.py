@@ -22,6 +22,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # JSON numbers read into string fields keep their own digits.
     "spark.sql.json.enableExactStringParsing": "true",
+    # Keep one full-schema from_json per body: per-field schema pruning would turn each
+    # extracted field into its own parse of the same text.
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
 }
 
 

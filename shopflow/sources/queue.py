@@ -13,12 +13,12 @@ the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import DIGITS
-from shopflow.operators.dedup import keep_first
 from shopflow.schemas import BODY, QUEUE_MESSAGES
+from shopflow.sources.tables import spread
 
 REASONS = (
     "body_not_json",
@@ -31,8 +31,11 @@ REASONS = (
 
 
 def read_queue_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder or file of queue deliveries with the declared schema."""
-    return spark.read.schema(QUEUE_MESSAGES).parquet(path)
+    """Read a Parquet folder or file of queue deliveries with the declared schema.
+
+    Inputs with fewer splits than cores are spread before decoding (see ``spread``).
+    """
+    return spread(spark.read.schema(QUEUE_MESSAGES).parquet(path))
 
 
 def body_is_json_object(body: Column, corrupt: Column) -> Column:
@@ -78,8 +81,14 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
 def first_valid_delivery(decoded: DataFrame) -> DataFrame:
     """Valid deliveries, one per message_id: earliest received_at, then smallest receipt_handle.
 
+    Valid deliveries rank first inside the per-message window and the validity
+    test is applied to the winner, so the optimizer cannot move it below the
+    decode step (where it would re-parse each body before the input is spread).
     ``arrived_at`` keeps the winner's received_at (the message's first valid arrival).
     """
-    valid = decoded.where("is_valid")
-    return keep_first(valid, ["message_id"], [F.col("received_at").asc(), F.col("receipt_handle").asc()]) \
+    w = Window.partitionBy("message_id").orderBy(
+        F.col("is_valid").desc(), F.col("received_at").asc(), F.col("receipt_handle").asc()
+    )
+    ranked = decoded.withColumn("_rn", F.row_number().over(w))
+    return ranked.where((F.col("_rn") == 1) & F.col("is_valid")).drop("_rn") \
         .withColumnRenamed("received_at", "arrived_at")

@@ -53,3 +53,17 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, schema: Struct
     write_table(df, path, partition_col)
     return read_table(spark, path, schema)
 
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a source that arrives in fewer splits than the cluster has cores.
+
+    A file written as one large row group is a single split, so decoding it
+    would run in one task. Such inputs are redistributed round-robin before the
+    expensive per-row work; inputs that already arrive in many splits (any
+    sizeable dataset) are left as read and cost no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
