@@ -59,11 +59,9 @@ def with_items(messages: DataFrame) -> DataFrame:
     Text of the form ``[{k=v, ...}]`` goes through the Arrow text parser; the UDF
     is handed null for every other row so it does no work there.
     """
-    as_json = F.from_json(F.col("items_text"), ITEMS)
-    needs_text = as_json.isNull() & F.ltrim(F.col("items_text")).startswith("[")
-    staged = messages.withColumn("_json_items", as_json).withColumn(
-        "_text", _parse_item_text(F.when(needs_text, F.col("items_text")))
-    )
+    parsed = messages.withColumn("_json_items", F.from_json(F.col("items_text"), ITEMS))
+    needs_text = F.col("_json_items").isNull() & F.ltrim(F.col("items_text")).startswith("[")
+    staged = parsed.withColumn("_text", _parse_item_text(F.when(needs_text, F.col("items_text"))))
     items = F.coalesce(F.col("_json_items"), F.from_json(F.col("_text.json"), ITEMS))
     return (
         staged.withColumn("items", F.filter(items, lambda i: i.isNotNull()))
