@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow import jobs
-from shopflow.plans import reference_sql
+from shopflow.plans import event_sql
 
 NOT_FIXED = {"received_at", "processed_at"}
 
@@ -27,11 +27,11 @@ def _norm(v):
     return v
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_matches_reference_sql(spark, small_dir, name):
+@pytest.mark.parametrize("name", sorted(event_sql.BY_QUERY))
+def test_matches_event_sql(spark, small_dir, name):
     fn = getattr(jobs, f"{name}_job")
     df = fn(spark, small_dir)
-    cols, expected = _duck(small_dir, reference_sql.BY_QUERY[name])
+    cols, expected = _duck(small_dir, event_sql.BY_QUERY[name])
     keep = [c for c in cols if c not in NOT_FIXED]
     assert [c for c in df.columns if c not in NOT_FIXED] == keep
     got = sorted(tuple(_norm(v) for v in r) for r in df.select(*keep).collect())
