@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.llm import exact_dedup, mixing, packing, quality, token_counts, token_records, topk_search, toxicity
+from shopflow.llm import (
+    exact_dedup,
+    jaccard_join,
+    mixing,
+    packing,
+    quality,
+    repeated_passages,
+    token_counts,
+    token_records,
+    topk_search,
+    toxicity,
+)
 from shopflow.session import new_run_dir
 
 
@@ -62,3 +73,13 @@ def similar_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.pack_documents(documents(spark, data_dir), tokenizer_file(), end_id=2)
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their word shingles."""
+    return jaccard_join.near_duplicates(documents(spark, data_dir))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    return repeated_passages.repeat_report(documents(spark, data_dir))
