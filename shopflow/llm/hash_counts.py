@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKET_HASHES = 4 << 20
+_BUCKET_HASHES = 1 << 20
 _MOST = (1 << 64) - 1
 
 

@@ -14,7 +14,8 @@ starts with regions in which links can lie at all, and uses pivots inside them:
 3. The others are dealt into rings by their distance to the pivot. By the
    triangle inequality a link spans at most one ring, so every set is copied to
    the ring above its own, and each ring is joined again as a region with a pivot
-   of its own, until a region's sets are all linked or too few.
+   of its own, until its sets are all connected. Regions of few sets compare
+   those that aren't connected pair by pair.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ _SHARE_TOP, _SHARE_ALL = 3, 4
 # quarter that has to be unique for a set to be alone.
 _COUNTED, _ALL = 5 << 60, (1 << 64) - 1
 _UNCOUNTED = 64
-# Regions of so many sets are compared pair by pair; twice as many after each round of pivots.
+# After a first round of pivots, regions of up to twice as many sets are compared pair by pair, and so on.
 _LEAF_SETS = 64
 
 
@@ -150,42 +151,48 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("node", "pivot", "shingles", "others").mapInArrow(run, "node long, pivot long, common long, either long")
 
 
-def _distinct_regions(members: DataFrame) -> DataFrame:
-    """One of all regions with the same members, if it has two or more; ``guest`` marks sets copied from the ring below."""
+def _open_regions(members: DataFrame) -> DataFrame:
+    """One of all regions with the same members, if they aren't all connected yet; ``guest`` marks sets copied from the ring below."""
     name = F.xxhash64("node", "guest")
-    same = members.groupBy("region").agg(F.count("*").alias("size"), F.bit_xor(name).alias("x"), F.sum(F.pmod(name, F.lit((1 << 31) - 1))).alias("s"),
-                                         F.min(F.when(~F.col("guest"), F.struct(F.col("unique") / (F.col("unique") + F.col("held")), "node")))["node"].alias("pivot"))
-    kept = same.where("size > 1 AND pivot IS NOT NULL").groupBy("size", "x", "s").agg(F.min_by(F.struct("region", "pivot"), "region").alias("kept"))
+    same = members.groupBy("region").agg(
+        F.count("*").alias("size"), F.bit_xor(name).alias("x"), F.sum(F.pmod(name, F.lit((1 << 31) - 1))).alias("s"),
+        F.min("component").alias("first"), F.max("component").alias("last"),
+        F.min(F.when(~F.col("guest"), F.struct(F.col("unique") / (F.col("unique") + F.col("held")), "node")))["node"].alias("pivot"))
+    kept = same.where("first < last AND pivot IS NOT NULL").groupBy("size", "x", "s").agg(F.min_by(F.struct("region", "pivot"), "region").alias("kept"))
     return members.join(kept.select("kept.*", "size"), "region")
 
 
-def _links(members: DataFrame, sets: DataFrame, path: str) -> DataFrame:
-    """Links (a, b) that connect the sets of each region as far as they are within the distance."""
-    spark, links, step = members.sparkSession, None, 0
+def _components(members: DataFrame, sets: DataFrame, path: str) -> DataFrame | None:
+    """Groups of sets, (node, component), that links connect; None if no set has a link."""
+    spark, links, components, step = members.sparkSession, None, None, 0
+    members = members.withColumn("component", F.col("node"))
     while True:
-        _distinct_regions(members).write.parquet(f"{path}/regions-{step}")
+        _open_regions(members).write.parquet(f"{path}/regions-{step}")
         regions = spark.read.parquet(f"{path}/regions-{step}")
         if regions.isEmpty():
-            return links
-        leaf = F.col("size") <= _LEAF_SETS << step
-        inner = regions.where(leaf).select("region", "node", "guest", "unique", "held")
-        pairs = inner.alias("x").join(inner.alias("y"), "region").where("x.node < y.node AND NOT (x.guest AND y.guest)")
-        # No set has another's unique shingles, which bounds what two sets can have in common.
-        pairs = pairs.where(F.least("x.held", "y.held") >= F.lit(_SHARE_TOP) * (F.col("x.unique") + F.col("y.unique")))
-        pairs = pairs.select(F.col("x.node").alias("node"), F.col("y.node").alias("pivot"))
-        pairs = pairs.union(regions.where(~leaf & (F.col("node") != F.col("pivot"))).select("node", "pivot")).distinct()
-        _measure(pairs, sets).write.parquet(f"{path}/distances-{step}")
+            return components
+        # The first round links most sets to a pivot; then small regions compare what is not connected.
+        leaf = F.lit(step > 0) & (F.col("size") <= _LEAF_SETS << step)
+        pairs = regions.where(~leaf & (F.col("node") != F.col("pivot"))).select("node", "pivot")
+        if step:
+            inner = regions.where(leaf).select("region", "node", "guest", "unique", "held", "component")
+            apart = inner.alias("x").join(inner.alias("y"), "region").where("x.component < y.component AND NOT (x.guest AND y.guest)")
+            # No set has another's unique shingles, which bounds what two sets can have in common.
+            apart = apart.where(F.least("x.held", "y.held") >= F.lit(_SHARE_TOP) * (F.col("x.unique") + F.col("y.unique")))
+            pairs = pairs.union(apart.select(F.col("x.node").alias("node"), F.col("y.node").alias("pivot")))
+        _measure(pairs.distinct(), sets).write.parquet(f"{path}/distances-{step}")
         distances = spark.read.parquet(f"{path}/distances-{step}")
         linked = F.col("common") * _SHARE_ALL >= F.col("either") * _SHARE_TOP
         found = distances.where(linked).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-        links = found if links is None else links.union(found)
+        links = found if components is None else components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
+        components = connected_components(links)
 
         # Rings are a quarter wide, as is the longest link; linked sets are ring 0 whatever their exact distance.
         ring = F.when(linked, 0).otherwise(F.floor((F.col("either") - F.col("common")) * _SHARE_ALL / F.col("either")))
-        dealt = regions.where(~leaf).join(distances, ["node", "pivot"]).withColumn("ring", ring.cast("int"))
-        own = dealt.where("ring > 0")
+        dealt = regions.where(~leaf).drop("component").join(distances, ["node", "pivot"]).withColumn("ring", ring.cast("int"))
         guests = dealt.withColumn("ring", F.col("ring") + 1).withColumn("guest", F.lit(True))
-        members = own.union(guests).select(F.xxhash64("region", "pivot", "ring").alias("region"), "node", "unique", "held", "guest")
+        members = dealt.where("ring > 0").union(guests).join(components, "node", "left").select(
+            F.xxhash64("region", "pivot", "ring").alias("region"), "node", "unique", "held", "guest", F.coalesce("component", "node").alias("component"))
         step += 1
 
 
@@ -220,11 +227,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     regions.join(sets.select("set_id", "node"), "set_id").write.parquet(f"{path}/candidates")
     candidates = spark.read.parquet(f"{path}/candidates")
     members = candidates.select(F.explode("regions").alias("region"), "node", "unique", "held", F.lit(False).alias("guest"))
-    links = _links(members, sets, path)
+    components = _components(members, sets, path)
 
     grouped = filled.select("doc_id", "text_hash", "n_shingles", "set_id")
-    if links is not None:
-        joined = connected_components(links).join(sets.select("node", "set_id"), "node")
+    if components is not None:
+        joined = components.join(sets.select("node", "set_id"), "node")
         named = joined.groupBy("component").agg(F.min("set_id").alias("group"))
         grouped = grouped.join(joined.join(named, "component").select("set_id", "group"), "set_id", "left")
         grouped = grouped.withColumn("set_id", F.coalesce("group", "set_id"))

@@ -32,6 +32,7 @@ from shopflow.session import new_run_dir
 
 LEAST_BYTES = 100
 _ANCHOR_BYTES = 50
+_CHUNK_BYTES = 2 << 20
 _BUCKET_PIECES = 32_768
 _BASE = 6364136223846793005
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -114,7 +115,7 @@ def _common_prefix(a: bytes, b: bytes, least: int) -> int:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, limit=_CHUNK_BYTES):
             texts = pc.fill_null(part.column("text"), "").cast(pa.binary())
             data = b"".join(texts.to_pylist())
             sizes = pc.binary_length(texts).cast(pa.int64()).to_pylist()
