@@ -413,7 +413,7 @@ def _stored_silver_events(spark, events: DataFrame) -> DataFrame:
 
 def _queue_stream(spark, data_dir):
     configure(spark)
-    return pipeline.queue_stream(spark, data_dir, "queue_messages.parquet", max_files_per_trigger=1)
+    return pipeline.queue_stream(spark, table_path(data_dir, "queue_messages"), max_files_per_trigger=1000)
 
 
 def land_bronze_job(spark, data_dir):

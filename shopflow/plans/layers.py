@@ -99,8 +99,9 @@ def run_layers(spark: SparkSession, deliveries: DataFrame, root: str, target_lay
     counts: list[tuple[str, str, DataFrame]] = []
 
     bronze_path = os.path.join(root, "bronze")
-    write_table(bronze_rows(deliveries), bronze_path, "ingest_date")
-    bronze = spark.read.parquet(bronze_path)
+    landed = bronze_rows(deliveries)
+    write_table(landed, bronze_path, "ingest_date")
+    bronze = read_table(spark, bronze_path, landed.schema)
     counts.append(("bronze", "bronze", bronze))
 
     if stop >= 1:

@@ -113,7 +113,7 @@ def replayed_events_report(messages: DataFrame) -> DataFrame:
 
 
 def items_per_event_distribution(messages_with_items: DataFrame) -> DataFrame:
-    n = F.coalesce(F.size("items"), F.lit(0)).cast("int")
+    n = F.when(F.col("items").isNull(), 0).otherwise(F.size("items")).cast("int")
     return messages_with_items.groupBy("event_name", n.alias("item_count")).agg(F.count(F.lit(1)).alias("events"))
 
 

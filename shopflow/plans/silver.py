@@ -55,11 +55,16 @@ def silver_messages(deliveries: DataFrame) -> DataFrame:
 def with_items(messages: DataFrame) -> DataFrame:
     """Add ``items`` (array of item structs, text leaves) and ``items_flagged``.
 
-    JSON arrays, and strings holding a JSON array, are read by ``from_json``.
+    JSON arrays, and strings holding a JSON array, are read by ``from_json``: at
+    once if they hold filled objects only, and else element by element.
     Text of the form ``[{k=v, ...}]`` goes through the Arrow text parser; the UDF
     is handed null for every other row so it does no work there.
     """
-    parsed = messages.withColumn("_json_items", F.from_json(F.col("items_text"), ITEMS))
+    text = F.col("items_text")
+    elements = F.filter(F.from_json(text, "array<string>"), lambda e: e.startswith("{") & ~e.rlike(r"^\{\s*\}$"))
+    each = F.transform(elements, lambda e: F.from_json(e, ITEMS.elementType))
+    whole = F.when(~text.rlike(r"\{\s*\}"), F.from_json(text, ITEMS))
+    parsed = messages.withColumn("_json_items", F.coalesce(whole, each))
     needs_text = F.col("_json_items").isNull() & F.ltrim(F.col("items_text")).startswith("[")
     staged = parsed.withColumn("_text", _parse_item_text(F.when(needs_text, F.col("items_text"))))
     items = F.coalesce(F.col("_json_items"), F.from_json(F.col("_text.json"), ITEMS))
@@ -106,7 +111,7 @@ def normalize_items(messages: DataFrame) -> DataFrame:
         F.col("item.item_name").alias("item_name"),
         F.col("item.item_list_name").alias("item_list_name"),
         F.col("item.price").alias("price_text"),
-        F.coalesce(F.size("item.item_params"), F.lit(0)).cast("int").alias("param_count"),
+        F.when(F.col("item.item_params").isNull(), 0).otherwise(F.size("item.item_params")).cast("int").alias("param_count"),
         "items_flagged",
     )
 

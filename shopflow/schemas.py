@@ -89,10 +89,7 @@ ITEM = struct(*strings(*ITEM_FIELDS[:-1]), ("item_params", ArrayType(ITEM_PARAM)
 ITEMS = ArrayType(ITEM)
 
 # The body of a message, every leaf read as text and cast afterwards.
-BODY = struct(
-    *strings("event_timestamp", "user_id", "event_name", "platform", "items", "replay_timestamp"),
-    ("_corrupt_record", StringType()),
-)
+BODY = struct(*strings("event_timestamp", "user_id", "event_name", "platform", "items", "replay_timestamp"))
 
 # ---- outputs ----------------------------------------------------------------
 

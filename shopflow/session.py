@@ -55,11 +55,14 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and stream state.
 
     A cluster names it in ``spark.checkpoint.dir``; that folder is used as is.
-    Only when the session has none (local runs and tests) is a fresh temporary
-    folder created and registered as the checkpoint directory.
+    A local session without one gets a fresh temporary folder, registered as its
+    checkpoint directory. On a cluster the executors could not share that folder,
+    so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shopflow-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -2,7 +2,7 @@
 
 A delivery is valid when its body is a JSON object whose ``event_timestamp`` is
 an integer (a JSON integer or a string of ASCII digits) and whose ``user_id``,
-``event_name`` and ``platform`` are present and not null. Invalid deliveries
+``event_name`` and ``platform`` are JSON strings. Invalid deliveries
 keep their body unchanged and carry the reasons, in a fixed order, so they can
 be routed to a quarantine while the rest of the batch loads.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopflow.functions.columns import DIGITS
 from shopflow.schemas import BODY, QUEUE_MESSAGES
@@ -38,8 +39,28 @@ def read_queue_messages(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(QUEUE_MESSAGES).parquet(path))
 
 
-def body_is_json_object(body: Column, corrupt: Column) -> Column:
-    return body.isNotNull() & corrupt.isNull() & F.ltrim(body).startswith("{")
+def parse_object(text: Column, schema: StructType) -> Column:
+    """Read a text that should hold one JSON object; its fields are under ``value``.
+
+    The text is read as the value of an outer object, which fails if anything follows it.
+    """
+    outer = StructType([StructField("value", schema), StructField("_corrupt_record", StringType())])
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), outer)
+
+
+def is_object(text: Column, parsed: Column) -> Column:
+    """Whether the whole text is one JSON object; false for null."""
+    return F.coalesce(parsed["_corrupt_record"].isNull() & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
+def _json_type(body: Column, field: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), f"$.{field}", "variant"))
+
+
+def _json_string(body: Column, field: str, text: Column) -> Column:
+    """The field if it is a JSON string. Only text that could stem from another type is looked up again."""
+    doubtful = text.rlike(r"^(-?[0-9]|[\[{]|true$|false$)")
+    return F.when(F.when(doubtful, _json_type(body, field) == "STRING").otherwise(True), text)
 
 
 def decode_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -48,18 +69,21 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     Adds: is_json, ts_text, event_timestamp_micros, user_id, event_name, platform,
     replay_text, items_text, reasons (array<string>) and is_valid.
     """
-    b = F.col("_b")
-    decoded = deliveries.withColumn("_b", F.from_json("body", BODY))
-    is_json = body_is_json_object(F.col("body"), b["_corrupt_record"])
+    body, b = F.col("body"), F.col("_b.value")
+    decoded = deliveries.withColumn("_b", parse_object(body, BODY))
+    is_json = is_object(body, F.col("_b"))
     ts_text = b["event_timestamp"]
-    micros = F.when(ts_text.rlike(DIGITS), ts_text.try_cast("bigint"))
+    negative = ts_text.rlike("^-[0-9]+$")
+    whole = F.when(negative, _json_type(body, "event_timestamp") == "BIGINT").otherwise(ts_text.rlike(DIGITS))
+    micros = F.when(whole, ts_text.try_cast("bigint"))
+    user_id, event_name, platform = (_json_string(body, f, b[f]) for f in ("user_id", "event_name", "platform"))
     reasons = F.array_compact(F.array(
         F.when(~is_json, F.lit(REASONS[0])),
         F.when(is_json & ts_text.isNull(), F.lit(REASONS[1])),
         F.when(is_json & ts_text.isNotNull() & micros.isNull(), F.lit(REASONS[2])),
-        F.when(is_json & b["user_id"].isNull(), F.lit(REASONS[3])),
-        F.when(is_json & b["event_name"].isNull(), F.lit(REASONS[4])),
-        F.when(is_json & b["platform"].isNull(), F.lit(REASONS[5])),
+        F.when(is_json & user_id.isNull(), F.lit(REASONS[3])),
+        F.when(is_json & event_name.isNull(), F.lit(REASONS[4])),
+        F.when(is_json & platform.isNull(), F.lit(REASONS[5])),
     ))
     return (
         decoded.select(
@@ -67,9 +91,9 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
             is_json.alias("is_json"),
             ts_text.alias("ts_text"),
             micros.alias("event_timestamp_micros"),
-            b["user_id"].alias("user_id"),
-            b["event_name"].alias("event_name"),
-            b["platform"].alias("platform"),
+            user_id.alias("user_id"),
+            event_name.alias("event_name"),
+            platform.alias("platform"),
             b["replay_timestamp"].alias("replay_text"),
             b["items"].alias("items_text"),
             reasons.alias("reasons"),

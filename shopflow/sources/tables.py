@@ -8,8 +8,6 @@ partition column such as ``event_date`` would otherwise come back as a date.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,8 +17,8 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = None, mode
     """Write ``df`` as snappy Parquet; partitioned tables overwrite only their own partitions."""
     writer = df
     if partition_col:
-        # One writer per partition value: files stay large and few per partition.
-        writer = df.repartition(partition_col)
+        # Rows of one partition value meet in large files; adaptive execution splits a value that is too large for one task.
+        writer = df.hint("rebalance", partition_col)
     w = writer.write.mode(mode).option("compression", "snappy")
     if partition_col:
         w = w.partitionBy(partition_col).option("partitionOverwriteMode", "dynamic")
@@ -32,21 +30,28 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A folder that does not exist gives a typed empty table; any other error is raised.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("recursiveFileLookup", "false").parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds the path; a path without a scheme lies on the cluster's default file system."""
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, schema: StructType,
                    partition_col: str | None = None) -> DataFrame:
     """Persist a built table and hand back the stored copy (lineage ends at the files)."""
