@@ -42,6 +42,7 @@ _COUNTED, _ALL = 5 << 60, (1 << 64) - 1
 _UNCOUNTED = 64
 # After a first round of pivots, regions of up to twice as many sets are compared pair by pair, and so on.
 _LEAF_SETS = 64
+_FIRST_REGIONS = 4
 
 
 def _shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -162,16 +163,20 @@ def _open_regions(members: DataFrame) -> DataFrame:
     return members.join(kept.select("kept.*", "size"), "region")
 
 
-def _components(members: DataFrame, sets: DataFrame, path: str) -> DataFrame | None:
-    """Groups of sets, (node, component), that links connect; None if no set has a link."""
-    spark, links, components, step = members.sparkSession, None, None, 0
-    members = members.withColumn("component", F.col("node"))
+def _components(candidates: DataFrame, sets: DataFrame, path: str) -> DataFrame:
+    """Groups of sets, (node, component), that links connect."""
+
+    def members(regions: F.Column) -> DataFrame:
+        return candidates.select(F.explode(regions).alias("region"), "node", "unique", "held", F.lit(False).alias("guest"))
+
+    # First a few regions of each set, the same ones for most copies, connect large groups at little cost.
+    spark, components, step = candidates.sparkSession, None, 0
+    current = members(F.slice(F.array_sort("regions"), 1, _FIRST_REGIONS)).withColumn("component", F.col("node"))
     while True:
-        _open_regions(members).write.parquet(f"{path}/regions-{step}")
+        _open_regions(current).write.parquet(f"{path}/regions-{step}")
         regions = spark.read.parquet(f"{path}/regions-{step}")
-        if regions.isEmpty():
+        if step and regions.isEmpty():
             return components
-        # The first round links most sets to a pivot; then small regions compare what is not connected.
         leaf = F.lit(step > 0) & (F.col("size") <= _LEAF_SETS << step)
         pairs = regions.where(~leaf & (F.col("node") != F.col("pivot"))).select("node", "pivot")
         if step:
@@ -187,13 +192,16 @@ def _components(members: DataFrame, sets: DataFrame, path: str) -> DataFrame | N
         links = found if components is None else components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
         components = connected_components(links)
 
+        step += 1
+        if step == 1:
+            current = members(F.col("regions")).join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            continue
         # Rings are a quarter wide, as is the longest link; linked sets are ring 0 whatever their exact distance.
         ring = F.when(linked, 0).otherwise(F.floor((F.col("either") - F.col("common")) * _SHARE_ALL / F.col("either")))
         dealt = regions.where(~leaf).drop("component").join(distances, ["node", "pivot"]).withColumn("ring", ring.cast("int"))
         guests = dealt.withColumn("ring", F.col("ring") + 1).withColumn("guest", F.lit(True))
-        members = dealt.where("ring > 0").union(guests).join(components, "node", "left").select(
+        current = dealt.where("ring > 0").union(guests).join(components, "node", "left").select(
             F.xxhash64("region", "pivot", "ring").alias("region"), "node", "unique", "held", "guest", F.coalesce("component", "node").alias("component"))
-        step += 1
 
 
 def _stored_shingles(sets: DataFrame) -> int:
@@ -226,15 +234,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     regions = shared_shingles(sets.drop("node"), _stored_shingles(sets), _ALL, f"{path}/sharing-all")
     regions.join(sets.select("set_id", "node"), "set_id").write.parquet(f"{path}/candidates")
     candidates = spark.read.parquet(f"{path}/candidates")
-    members = candidates.select(F.explode("regions").alias("region"), "node", "unique", "held", F.lit(False).alias("guest"))
-    components = _components(members, sets, path)
+    components = _components(candidates, sets, path)
 
     grouped = filled.select("doc_id", "text_hash", "n_shingles", "set_id")
-    if components is not None:
-        joined = components.join(sets.select("node", "set_id"), "node")
-        named = joined.groupBy("component").agg(F.min("set_id").alias("group"))
-        grouped = grouped.join(joined.join(named, "component").select("set_id", "group"), "set_id", "left")
-        grouped = grouped.withColumn("set_id", F.coalesce("group", "set_id"))
+    joined = components.join(sets.select("node", "set_id"), "node")
+    named = joined.groupBy("component").agg(F.min("set_id").alias("group"))
+    grouped = grouped.join(joined.join(named, "component").select("set_id", "group"), "set_id", "left")
+    grouped = grouped.withColumn("set_id", F.coalesce("group", "set_id"))
     best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("best")
     grouped = grouped.join(grouped.groupBy("set_id").agg(best), "set_id")
     kept = F.col("best.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("best.text_hash") == F.col("text_hash"))
