@@ -9,13 +9,13 @@ starts with regions in which links can lie at all, and uses pivots inside them:
    the first quarter of either's shingles (plus one), so each such shingle that
    is not unique makes a region. Sets with unique shingles only are alone.
 2. In each region the set with the smallest share of unique shingles is the
-   pivot. Sets within the distance of a pivot are linked through it, and need no
-   comparison with each other.
-3. The others are dealt into rings by their distance to the pivot. By the
-   triangle inequality a link spans at most one ring, so every set is copied to
-   the ring above its own, and each ring is joined again as a region with a pivot
-   of its own, until its sets are all connected. Regions of few sets compare
-   those that aren't connected pair by pair.
+   pivot, and regions with the same pivot make one cell. Sets within the distance
+   of a pivot are linked through it, and need no comparison with each other.
+3. In large cells the others are dealt into rings by their distance to the pivot.
+   By the triangle inequality a link spans at most one ring, so every set is
+   copied to the ring above its own, and each ring is joined again as a region
+   with a pivot of its own, until its sets are all connected. Small cells are
+   compared within a task, which returns only links that connect something.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ _SHARE_TOP, _SHARE_ALL = 3, 4
 # quarter that has to be unique for a set to be alone.
 _COUNTED, _ALL = 5 << 60, (1 << 64) - 1
 _UNCOUNTED = 64
-# After a first round of pivots, regions of up to twice as many sets are compared pair by pair, and so on.
-_LEAF_SETS = 64
+# What the sets of a cell may weigh to be compared in one task: their shingles, and a share for each set.
+# Cells of up to twice this are compared after the first round of pivots, and so on.
+_CELL_WEIGHT, _SET_WEIGHT = 1 << 20, 256
 _FIRST_REGIONS = 4
 
 
@@ -152,15 +154,43 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("node", "pivot", "shingles", "others").mapInArrow(run, "node long, pivot long, common long, either long")
 
 
-def _open_regions(members: DataFrame) -> DataFrame:
-    """One of all regions with the same members, if they aren't all connected yet; ``guest`` marks sets copied from the ring below."""
-    name = F.xxhash64("node", "guest")
-    same = members.groupBy("region").agg(
-        F.count("*").alias("size"), F.bit_xor(name).alias("x"), F.sum(F.pmod(name, F.lit((1 << 31) - 1))).alias("s"),
-        F.min("component").alias("first"), F.max("component").alias("last"),
-        F.min(F.when(~F.col("guest"), F.struct(F.col("unique") / (F.col("unique") + F.col("held")), "node")))["node"].alias("pivot"))
-    kept = same.where("first < last AND pivot IS NOT NULL").groupBy("size", "x", "s").agg(F.min_by(F.struct("region", "pivot"), "region").alias("kept"))
-    return members.join(kept.select("kept.*", "size"), "region")
+def _cells(members: DataFrame) -> DataFrame:
+    """The sets of all regions that aren't connected yet, with regions of the same pivot as one cell; ``guest`` marks sets copied from the ring below."""
+    least_unique = F.struct(F.col("unique") / (F.col("unique") + F.col("held")), "node")
+    regions = members.groupBy("region").agg(
+        F.min("component").alias("first"), F.max("component").alias("last"), F.min(F.when(~F.col("guest"), least_unique))["node"].alias("pivot"))
+    kept = members.join(regions.where("first < last AND pivot IS NOT NULL").select("region", "pivot"), "region")
+    same = [F.first(name).alias(name) for name in ("unique", "held", "component")]
+    return kept.groupBy("pivot", "node").agg(F.min("guest").alias("guest"), *same)
+
+
+def _missing_links(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect sets of one cell which aren't connected yet: at most one for each set."""
+    nodes, sizes = cell["node"].to_numpy(), cell["shingles"].str.len().to_numpy() // 8
+    vocabulary, codes = np.unique(np.frombuffer(b"".join(cell["shingles"]), np.uint64), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    groups = np.unique(cell["component"], return_inverse=True)[1]
+    own, links = np.zeros(len(vocabulary), np.int32), []
+    for x in np.flatnonzero(groups != np.bincount(groups).argmax()):
+        shingles = codes[starts[x] : starts[x] + sizes[x]]
+        own[shingles] = 1
+        common = np.add.reduceat(own[codes], starts)
+        own[shingles] = 0
+        linked = common * _SHARE_ALL >= (sizes + sizes[x] - common) * _SHARE_TOP
+        for y in np.flatnonzero(linked):
+            if groups[y] != groups[x]:
+                links.append((nodes[x], nodes[y]))
+                groups[groups == groups[y]] = groups[x]
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
+def _compare(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) within cells. The sets of a cell too large for one task are dealt into blocks, and each two blocks meet in a task."""
+    blocks = F.ceil(F.col("weight") / _CELL_WEIGHT)
+    block = F.pmod(F.xxhash64("node"), blocks)
+    dealt = cells.select("pivot", "node", "component", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    dealt = dealt.select("pivot", "node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return dealt.join(sets.select("node", "shingles"), "node").groupBy("pivot", "low", "high").applyInPandas(_missing_links, "a long, b long")
 
 
 def _components(candidates: DataFrame, sets: DataFrame, path: str) -> DataFrame:
@@ -173,35 +203,32 @@ def _components(candidates: DataFrame, sets: DataFrame, path: str) -> DataFrame:
     spark, components, step = candidates.sparkSession, None, 0
     current = members(F.slice(F.array_sort("regions"), 1, _FIRST_REGIONS)).withColumn("component", F.col("node"))
     while True:
-        _open_regions(current).write.parquet(f"{path}/regions-{step}")
-        regions = spark.read.parquet(f"{path}/regions-{step}")
-        if step and regions.isEmpty():
+        _cells(current).write.parquet(f"{path}/cells-{step}")
+        cells = spark.read.parquet(f"{path}/cells-{step}")
+        if step and cells.isEmpty():
             return components
-        leaf = F.lit(step > 0) & (F.col("size") <= _LEAF_SETS << step)
-        pairs = regions.where(~leaf & (F.col("node") != F.col("pivot"))).select("node", "pivot")
-        if step:
-            inner = regions.where(leaf).select("region", "node", "guest", "unique", "held", "component")
-            apart = inner.alias("x").join(inner.alias("y"), "region").where("x.component < y.component AND NOT (x.guest AND y.guest)")
-            # No set has another's unique shingles, which bounds what two sets can have in common.
-            apart = apart.where(F.least("x.held", "y.held") >= F.lit(_SHARE_TOP) * (F.col("x.unique") + F.col("y.unique")))
-            pairs = pairs.union(apart.select(F.col("x.node").alias("node"), F.col("y.node").alias("pivot")))
-        _measure(pairs.distinct(), sets).write.parquet(f"{path}/distances-{step}")
+        weights = cells.groupBy("pivot").agg(F.sum(F.col("unique") + F.col("held") + _SET_WEIGHT).alias("weight"))
+        cells = cells.join(weights, "pivot")
+        small = F.lit(step > 0) & (F.col("weight") <= _CELL_WEIGHT << step)
+        large = cells.where(~small & (F.col("node") != F.col("pivot")))
+        _measure(large.select("node", "pivot"), sets).write.parquet(f"{path}/distances-{step}")
         distances = spark.read.parquet(f"{path}/distances-{step}")
         linked = F.col("common") * _SHARE_ALL >= F.col("either") * _SHARE_TOP
-        found = distances.where(linked).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-        links = found if components is None else components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
+        links = distances.where(linked).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+        if step:
+            links = links.union(_compare(cells.where(small), sets)).union(components.select("node", "component"))
         components = connected_components(links)
 
         step += 1
         if step == 1:
             current = members(F.col("regions")).join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
             continue
-        # Rings are a quarter wide, as is the longest link; linked sets are ring 0 whatever their exact distance.
-        ring = F.when(linked, 0).otherwise(F.floor((F.col("either") - F.col("common")) * _SHARE_ALL / F.col("either")))
-        dealt = regions.where(~leaf).drop("component").join(distances, ["node", "pivot"]).withColumn("ring", ring.cast("int"))
+        # Rings are a quarter wide and hold their outer edge, as the longest link is a quarter: linked sets are ring 0.
+        ring = F.ceil((F.col("either") - F.col("common")) * _SHARE_ALL / F.col("either")) - 1
+        dealt = large.drop("component").join(distances, ["node", "pivot"]).withColumn("ring", ring.cast("int"))
         guests = dealt.withColumn("ring", F.col("ring") + 1).withColumn("guest", F.lit(True))
         current = dealt.where("ring > 0").union(guests).join(components, "node", "left").select(
-            F.xxhash64("region", "pivot", "ring").alias("region"), "node", "unique", "held", "guest", F.coalesce("component", "node").alias("component"))
+            F.xxhash64("pivot", "ring").alias("region"), "node", "unique", "held", "guest", F.coalesce("component", "node").alias("component"))
 
 
 def _stored_shingles(sets: DataFrame) -> int:

@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from samples import documents, odd_documents
+from shopflow.llm import jaccard_join
 from shopflow.llm.components import connected_components
 from shopflow.llm.jaccard_join import drop_near_duplicates, near_duplicates
 
@@ -33,14 +35,16 @@ def edited(rng, words, share):
     return " ".join(f"new{rng.random()}" if rng.random() < share else w for w in words)
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("cell_weight", [jaccard_join._CELL_WEIGHT, 5000])
+def test_groups_equal_brute_force(spark, monkeypatch, cell_weight):
+    monkeypatch.setattr(jaccard_join, "_CELL_WEIGHT", cell_weight)  # the smaller one deals groups into rings and blocks
     rng = random.Random(6)
     rows = []
     for _ in range(12):
         base = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([4, 9, 40, 200]))]
         rows += [(rng.randrange(10**6), edited(rng, base, share)) for share in [0, 0, *(rng.random() / 12 for _ in range(12))]]
     base = [f"v{i}" for i in range(150)]
-    rows += [(2_000_000 + i, edited(rng, base, 0.025)) for i in range(150)]  # more copies than are compared pair by pair
+    rows += [(2_000_000 + i, edited(rng, base, 0.025)) for i in range(150)]
     passage = " ".join(f"p{i}" for i in range(30))
     rows += [(3_000_000 + i, f"{passage} {edited(rng, base[: i % 50], 1)}") for i in range(100)]
     docs = documents(spark, rows).union(odd_documents(spark))
