@@ -10,6 +10,7 @@ folder (``spark.checkpoint.dir``) and return the stored copy.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,6 +202,11 @@ def funnel_step_transitions_job(spark, data_dir):
     return metrics.funnel_step_transitions(_events(spark, data_dir))
 
 
+def session_gap_histogram_job(spark, data_dir):
+    """Pauses between a user's events, to choose the gap that ends a session."""
+    return metrics.session_gap_histogram(messages(spark, data_dir))
+
+
 def user_session_counts_job(spark, data_dir):
     return metrics.user_session_counts(_events(spark, data_dir))
 
@@ -265,12 +271,13 @@ def redelivery_report_job(spark, data_dir):
     return quality.redelivery_report(deliveries(spark, data_dir))
 
 
-def delivery_accounting_job(spark, data_dir):
-    """Outcome counts of a batch, appended to a run log under the storage folder."""
+def delivery_accounting_job(spark, data_dir, log: str | None = None):
+    """Outcome counts of a batch, appended to a run log that keeps every run (default: one under the storage folder)."""
     counts = quality.delivery_accounting(spark, deliveries(spark, data_dir), loaded_events(spark, data_dir))
-    log = os.path.join(new_run_dir(spark, "logs"), "delivery_accounting")
-    write_table(counts.withColumn("logged_at", F.current_timestamp()), log, mode="append")
-    return spark.read.parquet(log).select("outcome", "deliveries")
+    log = log or os.path.join(storage_root(spark), "shopflow", "logs", "delivery_accounting")
+    run_id = uuid.uuid4().hex
+    write_table(counts.withColumn("run_id", F.lit(run_id)).withColumn("logged_at", F.current_timestamp()), log, mode="append")
+    return spark.read.parquet(log).where(F.col("run_id") == run_id).select("outcome", "deliveries")
 
 
 def unknown_values_report_job(spark, data_dir):
@@ -341,8 +348,18 @@ def loaded_events_dedup_repair_job(spark, data_dir):
     return spark.read.schema(repaired.schema).parquet(path)
 
 
-def incremental_events_load_job(spark, data_dir):
-    return incremental.incremental_events(messages(spark, data_dir), loaded_events(spark, data_dir))
+def incremental_events_load_job(spark, data_dir, target: str | None = None):
+    """Append the events that neither the loaded facts nor ``target`` hold to ``target``, and return those of this run.
+
+    A second run on the same target appends nothing. By default the target is a new folder.
+    """
+    target = target or os.path.join(new_run_dir(spark, "tables"), "appended_events")
+    new = incremental.incremental_events(messages(spark, data_dir), loaded_events(spark, data_dir))
+    stored = schemas.struct(*[(f.name, f.dataType) for f in new.schema.fields], ("load_id", schemas.StringType()))
+    new = new.join(read_table(spark, target, stored).select("message_id"), "message_id", "left_anti").select(*new.columns)
+    load_id = uuid.uuid4().hex
+    write_table(new.withColumn("load_id", F.lit(load_id)), target, mode="append")
+    return read_table(spark, target, stored).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def sessionize_with_history_job(spark, data_dir):

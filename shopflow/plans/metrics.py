@@ -320,6 +320,24 @@ def funnel_step_transitions(events: DataFrame) -> DataFrame:
     return agg.withColumn("share", _ratio(F.col("transitions"), leaving))
 
 
+def session_gap_histogram(messages: DataFrame) -> DataFrame:
+    """How long users pause between consecutive events, in whole minutes rounded up, per platform of the later event."""
+    staged = messages.select("user_id", "message_id", "event_timestamp_micros", F.struct("event_timestamp_micros", "platform").alias("event"))
+    following = with_next(
+        staged,
+        keys=["user_id"],
+        order=["event_timestamp_micros", "message_id"],
+        value="event",
+        chunk=time_chunk("event_timestamp_micros"),
+        out_col="later",
+    ).where("later IS NOT NULL")
+    minutes = F.expr("(later.event_timestamp_micros - event_timestamp_micros + 59999999) div 60000000")
+    counted = following.groupBy("later.platform", minutes.alias("gap_minutes")).agg(F.count(F.lit(1)).alias("gaps"))
+    platform = Window.partitionBy("platform")
+    up_to = F.sum("gaps").over(platform.orderBy("gap_minutes").rowsBetween(Window.unboundedPreceding, 0))
+    return counted.withColumn("share_up_to", up_to / F.sum("gaps").over(platform))
+
+
 def user_session_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(
         F.count_distinct("session_id").alias("sessions"),
