@@ -6,7 +6,7 @@ buckets as packed numbers, and gets back how common each one is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,12 @@ _BUCKET_HASHES = 1 << 20
 _MOST = (1 << 64) - 1
 
 
-def hash_levels(chunks: DataFrame, total: int, limit: int = _MOST) -> DataFrame:
-    """For chunks of 64-bit hashes, (chunk, hashes) as binary columns: chunk and levels.
+def _packed(row: dict) -> np.ndarray:
+    return np.frombuffer(row["hashes"], np.uint64)
+
+
+def hash_levels(chunks: DataFrame, total: int, limit: int = _MOST, hashes_of: Callable[[dict], np.ndarray] = _packed) -> DataFrame:
+    """For chunks of 64-bit hashes, in a binary column ``hashes`` or as ``hashes_of`` makes them of a row: chunk and levels.
 
     ``levels`` has a byte for each distinct hash below ``limit``, in rising order:
     1 if the hash occurs once in all chunks, and one more for each doubling. Of
@@ -31,8 +35,9 @@ def hash_levels(chunks: DataFrame, total: int, limit: int = _MOST) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, packed in zip(batch.column("chunk"), batch.column("hashes")):
-                hashes, counts = np.unique(np.frombuffer(packed.as_py(), np.uint64), return_counts=True)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                hashes, counts = np.unique(hashes_of(row), return_counts=True)
                 counts = counts[hashes < top]
                 hashes = hashes[: len(counts)]
                 cuts = np.searchsorted(hashes // width, np.arange(buckets + 1))
@@ -41,7 +46,7 @@ def hash_levels(chunks: DataFrame, total: int, limit: int = _MOST) -> DataFrame:
                         for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
                 if rows:
                     bucket, low, level = zip(*rows)
-                    yield pa.record_batch([pa.array([chunk.as_py()] * len(rows), pa.binary()), pa.array(bucket, pa.int32()),
+                    yield pa.record_batch([pa.array([row["chunk"]] * len(rows), pa.binary()), pa.array(bucket, pa.int32()),
                                            pa.array(low, pa.binary()), pa.array(level, pa.binary())], ["chunk", "bucket", "hashes", "levels"])
 
     def count(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -52,7 +57,7 @@ def hash_levels(chunks: DataFrame, total: int, limit: int = _MOST) -> DataFrame:
         parts = np.split(levels, np.cumsum([len(h) for h in hashes])[:-1])
         return pd.DataFrame({"chunk": bucket["chunk"], "bucket": bucket["bucket"], "levels": [p.tobytes() for p in parts]})
 
-    dealt = chunks.select("chunk", "hashes").mapInArrow(deal, "chunk binary, bucket int, hashes binary, levels binary")
+    dealt = chunks.mapInArrow(deal, "chunk binary, bucket int, hashes binary, levels binary")
     counted = dealt.groupBy("bucket").applyInPandas(count, "chunk binary, bucket int, levels binary")
     joined = F.transform(F.sort_array(F.collect_list(F.struct("bucket", "levels"))), lambda part: F.hex(part["levels"]))
     return counted.groupBy("chunk").agg(F.unhex(F.array_join(joined, "")).alias("levels"))

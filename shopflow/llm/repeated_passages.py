@@ -36,22 +36,15 @@ _CHUNK_BYTES = 2 << 20
 _BUCKET_PIECES = 32_768
 _BASE = 6364136223846793005
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BLOCK_WINDOWS = 1 << 16
+_POWERS = np.cumprod(np.full(_BLOCK_WINDOWS + LEAST_BYTES, _BASE, np.uint64))
+_INVERSE = np.cumprod(np.full(_BLOCK_WINDOWS + LEAST_BYTES, pow(_BASE, -1, 1 << 64), np.uint64))
 
 
-def anchored_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts, of which the n-th stops at ``ends[n]``, into runs of windows with the same anchor.
-
-    Returns the hash of each run's anchor, where its first window starts and
-    where its last one stops. No window crosses the end of a text.
-    """
-    count = len(data) - LEAST_BYTES + 1
-    if count <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * powers)])
-    inverse = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
-    hashes = mix((sums[_ANCHOR_BYTES:] - sums[:-_ANCHOR_BYTES]) * inverse[: len(data) - _ANCHOR_BYTES + 1])
-    del powers, sums, inverse
+def _window_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of a block: the place of its anchor, and the anchor's hash."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _POWERS[: len(data)])])
+    hashes = mix((sums[_ANCHOR_BYTES:] - sums[:-_ANCHOR_BYTES]) * _INVERSE[: len(data) - _ANCHOR_BYTES + 1])
     # The lower half of a hash gives way to its place, so the first of equal strings is the smallest.
     least = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, LEAST_BYTES - _ANCHOR_BYTES + 1
@@ -59,19 +52,31 @@ def anchored_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    anchors = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    starts = np.concatenate([[0], ends[:-1]])
-    inside = np.zeros(count + 1, np.int64)
-    long = ends - starts >= LEAST_BYTES
-    inside[starts[long]] += 1
-    inside[ends[long] - LEAST_BYTES + 1] -= 1
-    windows = np.flatnonzero(np.cumsum(inside[:-1]))
-    if not len(windows):
-        return np.empty(0, np.uint64), windows, windows
-    own = anchors[windows]
-    first = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1])]))
-    last = np.append(first[1:], len(windows)) - 1
-    return hashes[own[first]], windows[first], windows[last] + LEAST_BYTES
+    places = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return places, hashes[places]
+
+
+def anchored_pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts, of which the n-th stops at ``ends[n]``, into runs of windows with the same anchor.
+
+    Returns the hash of each run's anchor, where its first window starts and
+    where its last one stops. No window crosses the end of a text. Windows are
+    read in blocks, so that memory does not grow with the length of the texts.
+    """
+    runs = [np.empty((4, 0), np.int64)]
+    for start in range(0, len(data) - LEAST_BYTES + 1, _BLOCK_WINDOWS):
+        places, hashes = _window_anchors(data[start : start + _BLOCK_WINDOWS + LEAST_BYTES - 1])
+        windows = np.arange(start, start + len(places))
+        inside = np.flatnonzero(ends[np.searchsorted(ends, windows, side="right")] - windows >= LEAST_BYTES)
+        if len(inside):
+            own = places[inside]
+            first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            last = np.append(first[1:], len(inside)) - 1
+            runs.append(np.stack([hashes[inside[first]].view(np.int64), own[first] + start, windows[inside[first]], windows[inside[last]]]))
+    hashes, places, first, last = np.concatenate(runs, axis=1)
+    # A run may go on in the next block.
+    new = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]])[: len(places)])
+    return hashes[new].view(np.uint64), first[new], last[np.append(new[1:], len(last))[: len(new)] - 1] + LEAST_BYTES
 
 
 def maximal_repeats(texts: list[bytes], least: int = LEAST_BYTES) -> Iterator[tuple[int, list[tuple[int, int]]]]:
@@ -129,10 +134,8 @@ def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(pa.decompress(row["texts"], int(ends[-1]), "zstd", asbytes=True), np.uint8), ends
 
 
-def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield pa.record_batch([pa.array([row["chunk"]], pa.binary()), pa.array([anchored_pieces(*_unpack(row))[0].tobytes()], pa.binary())], ["chunk", "hashes"])
+def _anchor_hashes(row: dict) -> np.ndarray:
+    return anchored_pieces(*_unpack(row))[0]
 
 
 _PIECES = "chunk binary, bucket int, anchors binary, ids binary, rows binary, starts binary, sizes binary, bytes long, texts binary"
@@ -236,7 +239,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     chunks = spark.read.parquet(path)
     total = int(chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0)
     anchors = total // ((LEAST_BYTES - _ANCHOR_BYTES) // 2)
-    levels = hash_levels(chunks.mapInArrow(_anchor_hashes, "chunk binary, hashes binary"), anchors)
+    levels = hash_levels(chunks, anchors, hashes_of=_anchor_hashes)
     pieces = chunks.join(levels, "chunk").mapInArrow(_deal_pieces(1 + anchors // _BUCKET_PIECES // 4), _PIECES)
     spans = pieces.groupBy("bucket").applyInPandas(_find_repeats, "chunk binary, spans binary")
     spans = spans.groupBy("chunk").agg(F.collect_list("spans").alias("spans"))
