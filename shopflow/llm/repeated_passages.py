@@ -118,6 +118,11 @@ def _common_prefix(a: bytes, b: bytes, least: int) -> int:
     return low
 
 
+def _pack(data: bytes) -> bytes:
+    """Compress text that is written and shuffled several times, so well rather than fast."""
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, limit=_CHUNK_BYTES):
@@ -125,7 +130,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = b"".join(texts.to_pylist())
             sizes = pc.binary_length(texts).cast(pa.int64()).to_pylist()
             yield pa.record_batch([pa.array([uuid.uuid4().bytes], pa.binary()), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                                   pa.array([sizes], pa.list_(pa.int64())), pa.array([pa.compress(data, "zstd", asbytes=True)], pa.binary())],
+                                   pa.array([sizes], pa.list_(pa.int64())), pa.array([_pack(data)], pa.binary())],
                                   ["chunk", "doc_ids", "sizes", "texts"])
 
 
@@ -160,7 +165,7 @@ def _deal_pieces(buckets: int):
                         columns = [anchors[own], ids[own], text[own].astype(np.int32), offsets[own], (stops - starts)[own].astype(np.int32)]
                         yield pa.record_batch([pa.array([row["chunk"]], pa.binary()), pa.array([bucket[own[0]]], pa.int32()),
                                                *(pa.array([c.tobytes()], pa.binary()) for c in columns), pa.array([len(held)], pa.int64()),
-                                               pa.array([pa.compress(held, "zstd", asbytes=True)], pa.binary())], [c.split()[0] for c in _PIECES.split(", ")])
+                                               pa.array([_pack(held)], pa.binary())], [c.split()[0] for c in _PIECES.split(", ")])
 
     return run
 
