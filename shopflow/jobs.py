@@ -21,7 +21,7 @@ from shopflow.sources import bronze
 from shopflow.streaming import pipeline
 from shopflow.session import configure, new_run_dir, storage_root
 from shopflow.sources.queue import read_queue_messages
-from shopflow.sources.tables import read_table, spread, write_and_read, write_table
+from shopflow.sources.tables import in_partitions, path_exists, read_table, write_and_read, write_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -256,6 +256,25 @@ def trailing_7day_metrics_job(spark, data_dir, as_of: str | None = None):
     return metrics.trailing_window_metrics(events, _view(spark, data_dir), as_of)
 
 
+def list_purchase_attribution_job(spark, data_dir):
+    """Which lists sell: purchased items by the list where the shopper last met them."""
+    return metrics.list_purchase_attribution(_rows(spark, data_dir))
+
+
+def platinum_daily_metrics_job(spark, data_dir, target: str | None = None, refresh_days: int = 7):
+    """Write the daily metrics that dashboards read, one partition a day, and return the table.
+
+    If ``target`` holds the table already, only its latest ``refresh_days`` days are written again.
+    """
+    target = target or os.path.join(new_run_dir(spark, "tables"), "daily_metrics")
+    rows = _rows(spark, data_dir)
+    if path_exists(spark, target):
+        latest = metrics.latest_event_date(rows)
+        rows = rows.where(F.col("event_date") > F.date_format(F.date_sub(F.lit(latest).cast("date"), refresh_days), "yyyy-MM-dd"))
+    daily = metrics.daily_platform_list_metrics(rows)
+    return write_and_read(spark, daily, target, daily.schema, "event_date")
+
+
 # ---- quality ------------------------------------------------------------------
 
 
@@ -280,6 +299,15 @@ def delivery_accounting_job(spark, data_dir, log: str | None = None):
     return spark.read.parquet(log).where(F.col("run_id") == run_id).select("outcome", "deliveries")
 
 
+def load_run_log_job(spark, data_dir, log: str | None = None):
+    """Append an entry to the run log for each day of deliveries that it lacks, and return the log (default: a new one)."""
+    log = log or os.path.join(new_run_dir(spark, "logs"), "load_runs")
+    entries = quality.load_run_log(deliveries(spark, data_dir))
+    known = read_table(spark, log, entries.schema).select("batch_date")
+    write_table(entries.join(known, "batch_date", "left_anti").select(*entries.columns), log, mode="append")
+    return read_table(spark, log, entries.schema)
+
+
 def unknown_values_report_job(spark, data_dir):
     return quality.unknown_values_report(silver.silver_events(messages(spark, data_dir)))
 
@@ -366,6 +394,12 @@ def sessionize_with_history_job(spark, data_dir):
     return incremental.sessionize_with_history(messages(spark, data_dir), loaded_events(spark, data_dir))
 
 
+def merge_batch_into_facts_job(spark, data_dir):
+    """Load the queue into the stored event facts; written as a new snapshot with all sessions numbered anew."""
+    merged = incremental.merge_into_facts(messages(spark, data_dir), loaded_events(spark, data_dir))
+    return write_and_read(spark, merged, os.path.join(new_run_dir(spark, "tables"), "fact_events"), merged.schema, "event_date")
+
+
 def upsert_dim_users_job(spark, data_dir):
     """Merge the batch's users into the prior user dimension; written as a new snapshot."""
     prior = spark.read.parquet(table_path(data_dir, "user_dim_prior"))
@@ -395,7 +429,7 @@ def sessions_since_load_job(spark, data_dir):
 def landed_files(spark, data_dir):
     """The landing zone's file inventory (path, content, size, modified_at)."""
     configure(spark)
-    return spread(spark.read.schema(schemas.LANDED_FILES).parquet(table_path(data_dir, "landed_files")))
+    return in_partitions(spark.read.schema(schemas.LANDED_FILES).parquet(table_path(data_dir, "landed_files")))
 
 
 def bronze_file_scan_job(spark, data_dir):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.columns import session_id
 from shopflow.operators.dedup import with_copy_count
 from shopflow.operators.sessionize import sessionize
+from shopflow.plans.gold import fact_events
 from shopflow.plans.silver import silver_events
 
 
@@ -85,6 +86,23 @@ def sessionize_with_history(messages: DataFrame, loaded_events: DataFrame) -> Da
     )
 
 
+def merge_into_facts(messages: DataFrame, facts: DataFrame) -> DataFrame:
+    """The event facts after loading a batch: double loads dropped, unseen messages added, sessions numbered anew.
+
+    Stored rows keep all but their session id, which follows from the user's old
+    and new events together; rows without a user or time have none. Merging the
+    same batch into the result changes nothing.
+    """
+    stored = dedup_loaded_events(facts).select(*facts.columns)
+    added = fact_events(new_messages(messages, facts)).select(*facts.columns)
+    union = stored.unionByName(added).withColumn("_micros", F.unix_micros("event_timestamp"))
+    known = F.col("user_id").isNotNull() & F.col("_micros").isNotNull()
+    numbered = sessionize(union.where(known), ts_col="_micros", tiebreak_col="event_id")
+    numbered = numbered.withColumn("session_id", session_id("user_id", "session_number"))
+    rest = union.where(~known).withColumn("session_id", F.lit(None).cast("string"))
+    return numbered.select(*facts.columns).unionByName(rest.select(*facts.columns))
+
+
 def upsert_dim_users(prior: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge the batch's user rows into the prior user dimension (complete next snapshot)."""
     b = batch.select([F.col(c).alias(f"b_{c}") for c in batch.columns])

@@ -40,6 +40,11 @@ def _sessions_at(name: str) -> Column:
     return F.count_distinct(F.when(_is(name), F.col("session_id")))
 
 
+def _line_value() -> Column:
+    """What a purchased item row cost: its total price, else price times quantity."""
+    return F.coalesce(F.col("total_price"), F.col("price") * F.col("quantity"))
+
+
 # ---- lists --------------------------------------------------------------------
 
 
@@ -153,15 +158,34 @@ def brand_category_funnel(rows: DataFrame) -> DataFrame:
 def revenue_by_product(rows: DataFrame) -> DataFrame:
     """Orders, units and revenue (total price, else price times quantity) per purchased product."""
     bought = rows.where(_is(PURCHASE) & F.col("item_id").isNotNull())
-    line = F.coalesce(F.col("total_price"), F.col("price") * F.col("quantity"))
     agg = bought.groupBy("item_id").agg(
         F.count_distinct("event_id").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.sum(line).cast("decimal(22,4)").alias("revenue"),
+        F.sum(_line_value()).cast("decimal(22,4)").alias("revenue"),
     )
     return agg.orderBy(F.desc_nulls_last("revenue"), F.asc("item_id"))
 
 
+def list_purchase_attribution(rows: DataFrame) -> DataFrame:
+    """Purchased items credited to the list on which the session last showed or opened the product before.
+
+    A list name on the purchase itself does not count. Purchases without an
+    earlier list have a row of their own, with a null name.
+    """
+    micros = F.unix_micros("event_timestamp")
+    seen = F.col("item_list_name").isNotNull() & F.col("event_name").isin(VIEW_LIST, VIEW_ITEM)
+    staged = rows.where(F.col("item_id").isNotNull() & (_is(PURCHASE) | seen)).withColumn("_micros", micros)
+    source = F.when(seen, F.struct("_micros", "event_item_id", "item_list_name"))
+    earlier = Window.partitionBy("session_id", "item_id").orderBy("_micros").rangeBetween(Window.unboundedPreceding, -1)
+    bought = staged.withColumn("_source", F.max(source).over(earlier)).where(_is(PURCHASE))
+    return bought.groupBy(F.col("_source.item_list_name").alias("item_list_name")).agg(
+        F.count(F.lit(1)).alias("purchased_items"),
+        F.count_distinct("session_id").alias("purchase_sessions"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(_line_value()).cast("decimal(22,4)").alias("revenue"),
+    )
+
+
 def discount_conversion(rows: DataFrame) -> DataFrame:
     """Detail-view-to-purchase conversion of (session, product) pairs, split by discount flag."""
     pairs = rows.where(F.col("item_id").isNotNull()).groupBy("session_id", "item_id").agg(
@@ -493,6 +517,34 @@ def trailing_window_metrics(events: DataFrame, view: DataFrame, as_of: dt.date |
     return out.select(F.lit(lo).alias("window_start"), F.lit(hi).alias("window_end"), *out.columns)
 
 
+def daily_platform_list_metrics(rows: DataFrame) -> DataFrame:
+    """Impressions, clicks, reach and conversion per day, by platform and list, with subtotals.
+
+    A subtotal has null in place of the platform, the list name or both, and
+    counts each session and user once. Rows are first combined per session, so
+    only sessions are copied for the subtotals.
+    """
+    day, parts, who = "event_date", ["platform", "item_list_name"], ["session_id", "user_id"]
+    flags = [F.max("viewed").alias("viewed"), F.max("purchased").alias("purchased")]
+    per_session = rows.where("item_list_name IS NOT NULL").groupBy(day, *parts, *who).agg(
+        F.count_if(_is(VIEW_LIST)).alias("impressions"), F.count_if(_is(VIEW_ITEM)).alias("clicks"),
+        F.max(_is(VIEW_ITEM)).alias("viewed"), F.max(_is(PURCHASE)).alias("purchased"))
+    sets = [[day, *kept, *who] for kept in (parts, parts[:1], parts[1:], [])]
+    totals = per_session.groupingSets(sets, day, *parts, *who).agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), *flags, F.grouping_id().alias("_level"))
+    agg = totals.groupBy(day, *parts, "_level").agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct(F.when(F.col("viewed"), F.col("session_id"))).alias("view_sessions"),
+        F.count_distinct(F.when(F.col("purchased"), F.col("session_id"))).alias("purchase_sessions"),
+    )
+    return agg.select(
+        day, *parts, "impressions", "clicks", _ratio("clicks", "impressions").alias("ctr"), "sessions", "users",
+        "view_sessions", "purchase_sessions", _ratio("purchase_sessions", "view_sessions").alias("conversion_rate"))
+
+
 def latest_event_date(events: DataFrame) -> str | None:
     """The latest event date (one distributed aggregate; a single value reaches the driver)."""
     row = events.agg(F.max("event_date").alias("d")).first()

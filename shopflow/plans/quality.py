@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopflow.functions.columns import seconds_between, utc_date_text
+from shopflow.plans.silver import silver_items_from, silver_messages, with_items
 from shopflow.schemas import EVENT_NAMES, ITEM_FIELDS, PARAM_KEYS, PLATFORMS
 from shopflow.sources.queue import decode_deliveries
 
@@ -227,3 +228,24 @@ def column_profile(view: DataFrame) -> DataFrame:
         F.col("non_null").cast("bigint"), F.col("total_rows").cast("bigint"),
     )
 
+
+def load_run_log(deliveries: DataFrame) -> DataFrame:
+    """What loading the queue day by day receives and inserts, with running totals.
+
+    A batch is all deliveries of one UTC day. A message counts in the batch of its
+    first valid delivery. The running totals cover one row per day.
+    """
+    day = F.date_format("received_at", "yyyy-MM-dd").alias("batch_date")
+    received = decode_deliveries(deliveries).groupBy(day).agg(
+        F.count(F.lit(1)).alias("messages_received"), F.count_if(~F.col("is_valid")).alias("quarantined"))
+    messages = with_items(silver_messages(deliveries)).withColumn("batch_date", F.date_format("arrived_at", "yyyy-MM-dd"))
+    events = messages.groupBy("batch_date").agg(F.count(F.lit(1)).alias("events_inserted"))
+    items = silver_items_from(messages, keep=["batch_date"]).groupBy("batch_date").agg(F.count(F.lit(1)).alias("items_inserted"))
+    log = received.join(events, "batch_date", "left").join(items, "batch_date", "left").na.fill(0)
+    so_far = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)
+    redelivered = F.col("messages_received") - F.col("quarantined") - F.col("events_inserted")
+    totals = {"total_messages": "messages_received", "total_events": "events_inserted", "total_items": "items_inserted"}
+    return log.select(
+        "batch_date", F.row_number().over(Window.orderBy("batch_date")).alias("batch_number"), "messages_received", "quarantined",
+        redelivered.alias("redelivered"), "events_inserted", "items_inserted",
+        *[F.sum(part).over(so_far).alias(total) for total, part in totals.items()])

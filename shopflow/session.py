@@ -43,6 +43,7 @@ def local_session(app_name: str = "shopflow", cores: str = "*", shuffle_partitio
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.shopflow.inputPartitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shopflow.functions.columns import DIGITS
 from shopflow.schemas import BODY, QUEUE_MESSAGES
-from shopflow.sources.tables import spread
+from shopflow.sources.tables import in_partitions
 
 REASONS = (
     "body_not_json",
@@ -32,11 +32,8 @@ REASONS = (
 
 
 def read_queue_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder or file of queue deliveries with the declared schema.
-
-    Inputs with fewer splits than cores are spread before decoding (see ``spread``).
-    """
-    return spread(spark.read.schema(QUEUE_MESSAGES).parquet(path))
+    """Read a Parquet folder or file of queue deliveries with the declared schema."""
+    return in_partitions(spark.read.schema(QUEUE_MESSAGES).parquet(path))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -107,7 +104,7 @@ def first_valid_delivery(decoded: DataFrame) -> DataFrame:
 
     Valid deliveries rank first inside the per-message window and the validity
     test is applied to the winner, so the optimizer cannot move it below the
-    decode step (where it would re-parse each body before the input is spread).
+    decode step (where it would parse each body once more).
     ``arrived_at`` keeps the winner's received_at (the message's first valid arrival).
     """
     w = Window.partitionBy("message_id").orderBy(

@@ -59,16 +59,11 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, schema: Struct
     return read_table(spark, path, schema)
 
 
+def in_partitions(df: DataFrame) -> DataFrame:
+    """Deal the rows of a source to as many tasks as the setting ``spark.shopflow.inputPartitions`` says.
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a source that arrives in fewer splits than the cluster has cores.
-
-    A file written as one large row group is a single split, so decoding it
-    would run in one task. Such inputs are redistributed round-robin before the
-    expensive per-row work; inputs that already arrive in many splits (any
-    sizeable dataset) are left as read and cost no extra shuffle.
+    A file written as one large row group is a single split, so decoding it runs in
+    one task. Set a number for such inputs; without it they are decoded as read.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get("spark.shopflow.inputPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
