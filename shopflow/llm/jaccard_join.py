@@ -227,7 +227,9 @@ def _components(candidates: DataFrame, sets: DataFrame, path: str) -> DataFrame:
         ring = F.ceil((F.col("either") - F.col("common")) * _SHARE_ALL / F.col("either")) - 1
         dealt = large.drop("component").join(distances, ["node", "pivot"]).withColumn("ring", ring.cast("int"))
         guests = dealt.withColumn("ring", F.col("ring") + 1).withColumn("guest", F.lit(True))
-        current = dealt.where("ring > 0").union(guests).join(components, "node", "left").select(
+        # In its own ring every set is at home, also if it was a guest before: it can meet the copies from below nowhere else.
+        homes = dealt.where("ring > 0").withColumn("guest", F.lit(False))
+        current = homes.union(guests).join(components, "node", "left").select(
             F.xxhash64("pivot", "ring").alias("region"), "node", "unique", "held", "guest", F.coalesce("component", "node").alias("component"))
 
 

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from samples import documents, odd_documents
 from shopflow.llm import jaccard_join
@@ -58,6 +59,27 @@ def test_groups_equal_brute_force(spark, monkeypatch, cell_weight):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rings_dealt_several_times_lose_no_link(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(jaccard_join, "_CELL_WEIGHT", 0)  # no cell is compared whole, so rings are dealt until nothing is left
+    rng, sets = random.Random(4), []
+    for region in range(400):
+        base = range(100 * region, 100 * region + 14)
+        sets += [(region, frozenset(rng.sample(base, rng.randrange(8, 13)))) for _ in range(5)]
+    sets = list(dict.fromkeys(sets))
+    group = list(range(len(sets)))
+    for a, (region, left) in enumerate(sets):
+        for b in range(a):
+            if sets[b][0] == region and 4 * len(left & sets[b][1]) >= 3 * len(left | sets[b][1]):
+                group = [group[b] if g == group[a] else g for g in group]
+    least = {g: n for n, g in reversed(list(enumerate(group)))}
+    wanted = {n: least[g] for n, g in enumerate(group) if group.count(g) > 1}
+
+    candidates = spark.createDataFrame([(n, 0, len(s), [r]) for n, (r, s) in enumerate(sets)], "node long, unique long, held long, regions array<long>")
+    packed = [(n, np.array(sorted(s), np.uint64).tobytes()) for n, (_, s) in enumerate(sets)]
+    found = jaccard_join._components(candidates, spark.createDataFrame(packed, "node long, shingles binary"), str(tmp_path))
+    assert {r.node: r.component for r in found.collect()} == wanted
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(1, 30)]
