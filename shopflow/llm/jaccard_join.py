@@ -247,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nothing. Repeated rows link like other copies, an empty table gives an empty
     result, and columns other than doc_id and text are not read.
     """
-    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
+    spark, path, docs = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates"), docs.select("doc_id", "text")
     shingle_sets(docs, whole=False).write.parquet(f"{path}/documents")
     rows = spark.read.parquet(f"{path}/documents")
     filled = rows.where("n_shingles > 0")

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from samples import documents, odd_documents
 from shopflow.llm import jaccard_join
 from shopflow.llm.components import connected_components
@@ -59,6 +60,12 @@ def test_groups_equal_brute_force(spark, monkeypatch, cell_weight):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_other_columns_may_have_any_name(spark):
+    docs = documents(spark, [(1, "a b c"), (2, "a b c"), (3, "d")]).withColumn("first_id", F.lit(0))
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
 def test_rings_dealt_several_times_lose_no_link(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(jaccard_join, "_CELL_WEIGHT", 0)  # no cell is compared whole, so rings are dealt until nothing is left
     rng, sets = random.Random(4), []
