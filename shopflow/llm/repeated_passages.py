@@ -11,6 +11,10 @@ hash is the window's anchor, and equal windows have equal anchors. So
    common prefixes of neighbours gives the tree of prefix intervals, and those
    whose occurrences have different bytes before them are the maximal repeats.
    All occurrences of a repeat but the earliest are removed.
+
+Text around an anchor with very many pieces goes as single windows instead, each to
+the bucket of its own hash, and only the earliest of equal windows in a chunk. So a
+passage that most documents share is spread over all buckets.
 """
 
 from __future__ import annotations
@@ -34,17 +38,37 @@ LEAST_BYTES = 100
 _ANCHOR_BYTES = 50
 _CHUNK_BYTES = 2 << 20
 _BUCKET_PIECES = 32_768
+# Anchors above this level, so with some 1,024 pieces or more, are dealt out as windows.
+_PIECES_LEVEL = 10
 _BASE = 6364136223846793005
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_OTHER_BYTES = mix(_BYTES)
 _BLOCK_WINDOWS = 1 << 16
 _POWERS = np.cumprod(np.full(_BLOCK_WINDOWS + LEAST_BYTES, _BASE, np.uint64))
 _INVERSE = np.cumprod(np.full(_BLOCK_WINDOWS + LEAST_BYTES, pow(_BASE, -1, 1 << 64), np.uint64))
 
 
+def _hash_strings(data: np.ndarray, length: int, values: np.ndarray = _BYTES) -> np.ndarray:
+    """A hash of every string of ``length`` bytes in a block."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * _POWERS[: len(data)])])
+    return mix((sums[length:] - sums[:-length]) * _INVERSE[: len(data) - length + 1])
+
+
+def _window_keys(data: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """128 bits that name the bytes of each window; ``windows`` are their starts in rising order."""
+    keys = np.empty((len(windows), 2), np.uint64)
+    for start in range(0, len(data), _BLOCK_WINDOWS):
+        a, b = np.searchsorted(windows, [start, start + _BLOCK_WINDOWS])
+        if b > a:
+            block = data[start : start + _BLOCK_WINDOWS + LEAST_BYTES - 1]
+            for i, values in enumerate((_BYTES, _OTHER_BYTES)):
+                keys[a:b, i] = _hash_strings(block, LEAST_BYTES, values)[windows[a:b] - start]
+    return keys
+
+
 def _window_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every window of a block: the place of its anchor, and the anchor's hash."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _POWERS[: len(data)])])
-    hashes = mix((sums[_ANCHOR_BYTES:] - sums[:-_ANCHOR_BYTES]) * _INVERSE[: len(data) - _ANCHOR_BYTES + 1])
+    hashes = _hash_strings(data, _ANCHOR_BYTES)
     # The lower half of a hash gives way to its place, so the first of equal strings is the smallest.
     least = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, LEAST_BYTES - _ANCHOR_BYTES + 1
@@ -144,39 +168,101 @@ def _anchor_hashes(row: dict) -> np.ndarray:
 
 
 _PIECES = "chunk binary, bucket int, anchors binary, ids binary, rows binary, starts binary, sizes binary, bytes long, texts binary"
+_WINDOWS = "windows binary, spans binary"
+
+
+def _repeated(keys: np.ndarray, *places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows are the earliest with their key, and which repeat an earlier one; the last of ``places`` counts most."""
+    order = np.lexsort((*places, keys[:, 1], keys[:, 0]))
+    again = np.zeros(len(order), bool)
+    again[1:] = (keys[order[1:]] == keys[order[:-1]]).all(axis=1)
+    return order[~again], order[again]
+
+
+def _deal_windows(row: dict, data: np.ndarray, ends: np.ndarray, starts: np.ndarray, stops: np.ndarray, buckets: int) -> Iterator[dict]:
+    """The windows of these pieces by bucket, without those that repeat another of the chunk, whose spans come first."""
+    counts = stops - starts - LEAST_BYTES + 1
+    windows = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    keys, text = _window_keys(data, windows), np.searchsorted(ends, windows, side="right")
+    ids, offsets = _ids(row)[text], windows - np.concatenate([[0], ends])[text]
+    first, again = _repeated(keys, offsets, text, ids)
+    if len(again):
+        spans = np.column_stack(_merge(np.column_stack([text[again], offsets[again], offsets[again] + LEAST_BYTES])))
+        yield {"bucket": int.from_bytes(row["chunk"][:4], "little") % buckets, "spans": spans.tobytes()}
+    bucket = (mix(keys[first, 0]) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        own = first[part]
+        yield {"bucket": int(bucket[part[0]]), "windows": keys[own].tobytes(), "ids": ids[own].tobytes(),
+               "rows": text[own].astype(np.int32).tobytes(), "starts": offsets[own].tobytes()}
+
+
+def _ids(row: dict) -> np.ndarray:
+    """The doc_ids of a chunk, with the largest number for null."""
+    return np.array([np.iinfo(np.int64).max if i is None else i for i in row["doc_ids"]], np.int64)
 
 
 def _deal_pieces(buckets: int):
+    names = [c.split()[0] for c in f"{_PIECES}, {_WINDOWS}".split(", ")]
+    schema = pa.schema([(n, {"bucket": pa.int32(), "bytes": pa.int64()}.get(n, pa.binary())) for n in names])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 data, ends = _unpack(row)
                 anchors, starts, stops = anchored_pieces(data, ends)
-                shared = level_of(anchors, row["levels"]) > 1
+                level = level_of(anchors, row["levels"])
+                common, shared = level > _PIECES_LEVEL, (level > 1) & (level <= _PIECES_LEVEL)
+                if common.any():
+                    for part in _deal_windows(row, data, ends, starts[common], stops[common], buckets):
+                        yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], **part}], schema)
                 anchors, starts, stops = anchors[shared], starts[shared], stops[shared]
                 text = np.searchsorted(ends, starts, side="right")
-                ids = np.array([np.iinfo(np.int64).max if i is None else i for i in row["doc_ids"]], np.int64)[text]
+                ids = _ids(row)[text]
                 offsets = starts - np.concatenate([[0], ends])[text]
                 bucket = (mix(anchors) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     if len(own):
                         held = b"".join(data[a:b].tobytes() for a, b in zip(starts[own].tolist(), stops[own].tolist()))
-                        columns = [anchors[own], ids[own], text[own].astype(np.int32), offsets[own], (stops - starts)[own].astype(np.int32)]
-                        yield pa.record_batch([pa.array([row["chunk"]], pa.binary()), pa.array([bucket[own[0]]], pa.int32()),
-                                               *(pa.array([c.tobytes()], pa.binary()) for c in columns), pa.array([len(held)], pa.int64()),
-                                               pa.array([_pack(held)], pa.binary())], [c.split()[0] for c in _PIECES.split(", ")])
+                        part = {"anchors": anchors[own], "ids": ids[own], "rows": text[own].astype(np.int32), "starts": offsets[own], "sizes": (stops - starts)[own].astype(np.int32)}
+                        part = {name: column.tobytes() for name, column in part.items()} | {"bytes": len(held), "texts": _pack(held)}
+                        yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], "bucket": int(bucket[own[0]]), **part}], schema)
 
     return run
 
 
+def _pack_spans(bucket: pd.DataFrame, chunk: np.ndarray, spans: np.ndarray) -> pd.DataFrame:
+    """Spans (row, start, stop) packed for each chunk; ``chunk`` has the place of each one's chunk in the bucket."""
+    order = np.argsort(chunk, kind="stable")
+    own, first = np.unique(chunk[order], return_index=True)
+    return pd.DataFrame({"chunk": bucket["chunk"].to_numpy()[own], "spans": [part.tobytes() for part in np.split(spans[order], first[1:])]})
+
+
 def _find_repeats(bucket: pd.DataFrame) -> pd.DataFrame:
-    """The spans to remove that the pieces of one bucket show, packed for each chunk as (row, start, stop)."""
-    bucket = bucket.sort_values("chunk", ignore_index=True)
+    """The spans to remove that one bucket shows, packed for each chunk, and those that its chunks showed before."""
+    found = [bucket.loc[bucket["spans"].notna(), ["chunk", "spans"]]]
+    for column, find in (("windows", _repeats_of_windows), ("texts", _repeats_of_pieces)):
+        own = bucket[bucket[column].notna()]
+        if len(own):
+            found.append(find(own.sort_values("chunk", ignore_index=True)))
+    return pd.concat([part for part in found if len(part)] or found[:1])
+
+
+def _repeats_of_windows(bucket: pd.DataFrame) -> pd.DataFrame:
+    keys = np.frombuffer(b"".join(bucket["windows"]), np.uint64).reshape(-1, 2)
+    ids, starts = (np.frombuffer(b"".join(bucket[c]), np.int64) for c in ("ids", "starts"))
+    rows = np.frombuffer(b"".join(bucket["rows"]), np.int32).astype(np.int64)
+    chunk = np.repeat(np.arange(len(bucket)), [len(i) // 8 for i in bucket["ids"]])
+    _, again = _repeated(keys, starts, rows, chunk, ids)
+    return _pack_spans(bucket, chunk[again], np.column_stack([rows[again], starts[again], starts[again] + LEAST_BYTES]))
+
+
+def _repeats_of_pieces(bucket: pd.DataFrame) -> pd.DataFrame:
     anchors, ids, starts = (np.frombuffer(b"".join(bucket[c]), kind) for c, kind in (("anchors", np.uint64), ("ids", np.int64), ("starts", np.int64)))
     rows, sizes = (np.frombuffer(b"".join(bucket[c]), np.int32).astype(np.int64) for c in ("rows", "sizes"))
     chunk = np.repeat(np.arange(len(bucket)), [len(a) // 8 for a in bucket["anchors"]])
-    data = b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(bucket["texts"], bucket["bytes"].tolist()))
+    data = b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(bucket["texts"], bucket["bytes"].astype(int).tolist()))
     ends = np.cumsum(sizes)
     cuts = np.concatenate([[0], ends]).tolist()
 
@@ -196,9 +282,7 @@ def _find_repeats(bucket: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"chunk": [], "spans": []})
     piece, low, high = np.array(removed, np.int64).T
     spans = np.column_stack([rows[piece], starts[piece] + low, starts[piece] + high])
-    order = np.argsort(chunk[piece], kind="stable")
-    own, first = np.unique(chunk[piece][order], return_index=True)
-    return pd.DataFrame({"chunk": bucket["chunk"].to_numpy()[own], "spans": [part.tobytes() for part in np.split(spans[order], first[1:])]})
+    return _pack_spans(bucket, chunk[piece], spans)
 
 
 def _merge(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -245,7 +329,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     total = int(chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0)
     anchors = total // ((LEAST_BYTES - _ANCHOR_BYTES) // 2)
     levels = hash_levels(chunks, anchors, hashes_of=_anchor_hashes)
-    pieces = chunks.join(levels, "chunk").mapInArrow(_deal_pieces(1 + anchors // _BUCKET_PIECES // 4), _PIECES)
+    pieces = chunks.join(levels, "chunk").mapInArrow(_deal_pieces(1 + anchors // _BUCKET_PIECES // 4), f"{_PIECES}, {_WINDOWS}")
     spans = pieces.groupBy("bucket").applyInPandas(_find_repeats, "chunk binary, spans binary")
     spans = spans.groupBy("chunk").agg(F.collect_list("spans").alias("spans"))
     return chunks.join(spans, "chunk", "left").mapInArrow(_cut_texts, "doc_id long, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")

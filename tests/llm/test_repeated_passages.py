@@ -1,7 +1,12 @@
 import hashlib
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from samples import documents, odd_documents
+from shopflow.llm import repeated_passages
 from shopflow.llm.repeated_passages import maximal_repeats, repeat_report
 
 
@@ -21,7 +26,9 @@ def expected(rows):
     return sorted(out, key=repr)
 
 
-def test_report_equals_brute_force(spark):
+@pytest.mark.parametrize("pieces_level", [repeated_passages._PIECES_LEVEL, 2])
+def test_report_equals_brute_force(spark, monkeypatch, pieces_level):
+    monkeypatch.setattr(repeated_passages, "_PIECES_LEVEL", pieces_level)  # the smaller one deals out most repeats as windows
     rng = random.Random(9)
     letters = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     passages = [letters(n) for n in (80, 99, 100, 101, 160, 400)]
@@ -32,6 +39,20 @@ def test_report_equals_brute_force(spark):
     assert repeat_report(docs.limit(0)).count() == 0
 
 
+def test_a_passage_in_most_documents_is_spread_over_buckets():
+    rng = random.Random(1)
+    passage, letters = rng.randbytes(300), [rng.randbytes(120) for _ in range(3000)]
+    texts = [own + passage + own[::-1] for own in letters]
+    row = {"chunk": b"chunk", "doc_ids": list(range(3000)), "sizes": [len(t) for t in texts], "texts": repeated_passages._pack(b"".join(texts))}
+    counts = np.unique(repeated_passages._anchor_hashes(row), return_counts=True)[1]
+    row["levels"] = np.frexp(counts)[1].astype(np.uint8).tobytes()
+    dealt = repeated_passages._deal_pieces(50)([pa.RecordBatch.from_pylist([row])])
+    sizes = Counter()
+    for part in dealt:
+        sizes[part["bucket"][0].as_py()] += len(part["ids"][0].as_py() or b"") // 8
+    assert len(sizes) == 50 and max(sizes.values()) < 2 * sum(sizes.values()) / 50
+
+
 def test_maximal_repeats_list_all_occurrences():
     rng = random.Random(2)
     for _ in range(80):
