@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return packing.pack_documents(docs, jobs.tokenizer_file(), end_id=2)
+    """Build the training sequences, which hold every piece of every document."""
+    return packing.sequences(packing.pack_documents(docs, jobs.tokenizer_file(), end_id=2, with_ids=True))
 
 
 STAGES = [

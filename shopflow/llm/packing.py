@@ -106,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     """
     path = new_run_dir(docs.sparkSession, "pieces")
     pieces = token_pieces(docs, tokenizer_file, end_id, capacity, with_ids)
-    pieces.withColumn("piece", F.monotonically_increasing_id()).write.parquet(path)
+    pieces.withColumn("piece", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
     pieces = docs.sparkSession.read.parquet(path)
     rest = F.col("length") < capacity
     tokens, count = pieces.agg(F.sum(F.when(rest, F.col("length"))), F.count("*")).first()
@@ -130,12 +130,22 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
 
 def sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """The packed sequences themselves, from a result with ids: sequence_id, ids and the number of ids before padding.
+    """The packed sequences themselves, from a result with ids: sequence_id, ids, the number of ids before padding, and pieces.
 
     Sequences are padded to ``capacity``, but for those that hold a power of two.
+    ``pieces`` lists in order which part of which document lies where.
     """
-    parts = F.transform(F.sort_array(F.collect_list(F.struct("offset", "ids"))), lambda part: F.hex(part["ids"]))
-    whole = packed.groupBy("sequence_id").agg(F.array_join(parts, "").alias("ids"), F.sum("length").alias("length"))
+    held = F.sort_array(F.collect_list(F.struct("offset", "length", "start", "doc_tokens", "doc_id", "ids")))
+    whole = packed.groupBy("sequence_id").agg(held.alias("held"), F.sum("length").alias("length"))
+    pieces = F.transform("held", lambda part: part.dropFields("ids"))
+    whole = whole.select("sequence_id", F.array_join(F.transform("held", lambda part: F.hex(part["ids"])), "").alias("ids"), "length", pieces.alias("pieces"))
     even = F.expr("bit_count(length)") == 1
     padded = F.when(even, F.col("ids")).otherwise(F.concat("ids", F.expr(f"repeat('{pad_id.to_bytes(4, 'little').hex().upper()}', cast({capacity} - length as int))")))
-    return whole.select("sequence_id", F.unhex(padded).alias("ids"), "length")
+    return whole.select("sequence_id", F.unhex(padded).alias("ids"), "length", "pieces")
+
+
+def placements(packed: DataFrame) -> DataFrame:
+    """Where each piece lies in the result of ``sequences``, with the checksum of the ids found there."""
+    pieces = packed.select("sequence_id", "ids", F.explode("pieces").alias("piece")).select("sequence_id", "ids", "piece.*")
+    found = F.expr("crc32(substring(ids, cast(4 * offset + 1 as int), cast(4 * length as int)))")
+    return pieces.select("doc_id", "start", "length", found.alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -1,8 +1,12 @@
 from collections import Counter
 
+import numpy as np
 from samples import odd_documents
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shopflow.llm import jobs
+from shopflow.llm.packing import token_pieces
 
 
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
@@ -16,6 +20,7 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
         out.write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         left[name] = docs.count()
+    documents = docs.collect()
     assert left["toxicity"] == odd_documents(spark).count()
     assert left["exact_dedup"] == left["near_dedup"] == 9
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
@@ -23,3 +28,23 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     for r in packed:
         lengths[r.sequence_id] += r.length
     assert packed and max(lengths.values()) <= 4096
+    # The result holds the token ids themselves.
+    encoder, found = Tokenizer.from_file(jobs.tokenizer_file()), Counter()
+    for r in packed:
+        for part in r.pieces:
+            found[part.doc_id] += part.length
+            if part.length == part.doc_tokens:
+                text = next(d.text for d in documents if d.doc_id == part.doc_id)
+                wanted = [*encoder.encode(text or "", add_special_tokens=False).ids, 2]
+                assert np.frombuffer(r.ids, "<u4")[part.offset : part.offset + part.length].tolist() == wanted
+    assert set(found) == {d.doc_id for d in documents}
+
+
+def test_listed_pieces_have_the_checksums_of_their_documents(spark, tmp_path):
+    docs = odd_documents(spark)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    listed = jobs.packed_sequences_job(spark, str(tmp_path))
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    pieces = token_pieces(docs, jobs.tokenizer_file(), end_id=2)
+    assert listed.columns == [*columns, "sequence_id", "offset"]
+    assert Counter(map(tuple, listed.select(columns).collect())) == Counter(map(tuple, pieces.select(columns).collect()))
