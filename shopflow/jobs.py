@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -264,14 +265,20 @@ def list_purchase_attribution_job(spark, data_dir):
 def platinum_daily_metrics_job(spark, data_dir, target: str | None = None, refresh_days: int = 7):
     """Write the daily metrics that dashboards read, one partition a day, and return the table.
 
-    If ``target`` holds the table already, only its latest ``refresh_days`` days are written again.
+    If ``target`` holds the table already, its latest ``refresh_days`` days are
+    written again, and all other days that it lacks or whose metrics have changed.
     """
     target = target or os.path.join(new_run_dir(spark, "tables"), "daily_metrics")
-    rows = _rows(spark, data_dir)
+    daily = metrics.daily_platform_list_metrics(_rows(spark, data_dir))
     if path_exists(spark, target):
-        latest = metrics.latest_event_date(rows)
-        rows = rows.where(F.col("event_date") > F.date_format(F.date_sub(F.lit(latest).cast("date"), refresh_days), "yyyy-MM-dd"))
-    daily = metrics.daily_platform_list_metrics(rows)
+        def marks(table: DataFrame, name: str) -> DataFrame:
+            return table.groupBy("event_date").agg(F.struct(F.count("*"), F.bit_xor(F.xxhash64(*daily.columns))).alias(name))
+
+        stored = marks(read_table(spark, target, daily.schema), "old")
+        days = marks(daily, "new").join(stored, "event_date", "left").select("event_date", (~F.col("new").eqNullSafe(F.col("old"))).alias("changed")).collect()
+        latest = max((day.event_date for day in days), default="1970-01-01")
+        since = (date.fromisoformat(latest) - timedelta(days=refresh_days)).isoformat()
+        daily = daily.where(F.col("event_date").isin([day.event_date for day in days if day.changed or day.event_date > since]))
     return write_and_read(spark, daily, target, daily.schema, "event_date")
 
 

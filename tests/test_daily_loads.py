@@ -58,6 +58,16 @@ def test_a_refresh_writes_the_latest_days_only(spark, tmp_path):
     assert kept == {"event_date=2024-03-01", "event_date=2024-03-02", "event_date=2024-03-03"}
 
 
+def test_a_refresh_writes_days_that_were_missed_or_changed(spark, tmp_path):
+    target = str(tmp_path / "metrics")
+    early = [(str(d), d * DAY, "view_item", [item("A", "Deals")]) for d in (0, 1)]
+    late = [("late", 5, "view_item", [item("B", "Deals")]), *((str(d), d * DAY, "view_item", [item("A", "Deals")]) for d in (3, 30))]
+    for name, events in (("first", early), ("second", early + late)):
+        queue(spark, events).write.parquet(f"{tmp_path}/{name}/queue_messages.parquet")
+        found = jobs.platinum_daily_metrics_job(spark, f"{tmp_path}/{name}", target).collect()
+    assert sorted(map(str, found)) == sorted(map(str, jobs.platinum_daily_metrics_job(spark, f"{tmp_path}/second").collect()))
+
+
 def test_run_log_counts_a_message_on_the_day_of_its_first_valid_delivery(spark, tmp_path):
     good = body(items=[item("A"), item("B")])
     rows = [("1", "a", "x", at(0)), ("1", "b", good, at(DAY)), ("1", "c", good, at(DAY + 1)), ("2", "d", body(), at(0)), ("2", "e", body(), at(2 * DAY))]
