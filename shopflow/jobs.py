@@ -307,12 +307,22 @@ def delivery_accounting_job(spark, data_dir, log: str | None = None):
 
 
 def load_run_log_job(spark, data_dir, log: str | None = None):
-    """Append an entry to the run log for each day of deliveries that it lacks, and return the log (default: a new one)."""
+    """Append an entry to the run log for each day of deliveries that it lacks or whose counts have changed.
+
+    Returns the latest entry of each day (default: of a new log).
+    """
     log = log or os.path.join(new_run_dir(spark, "logs"), "load_runs")
     entries = quality.load_run_log(deliveries(spark, data_dir))
-    known = read_table(spark, log, entries.schema).select("batch_date")
-    write_table(entries.join(known, "batch_date", "left_anti").select(*entries.columns), log, mode="append")
-    return read_table(spark, log, entries.schema)
+    stored = entries.withColumn("logged_at", F.current_timestamp()).schema
+
+    def latest() -> DataFrame:
+        # Entries of older logs have no time.
+        logged_at = F.coalesce("logged_at", F.timestamp_seconds(F.lit(0)))
+        last = F.max_by(F.struct(*entries.columns), logged_at).alias("last")
+        return read_table(spark, log, stored).groupBy("batch_date").agg(last).select("last.*")
+
+    write_table(entries.subtract(latest()).withColumn("logged_at", F.current_timestamp()), log, mode="append")
+    return latest()
 
 
 def unknown_values_report_job(spark, data_dir):

@@ -68,6 +68,14 @@ def test_a_refresh_writes_days_that_were_missed_or_changed(spark, tmp_path):
     assert sorted(map(str, found)) == sorted(map(str, jobs.platinum_daily_metrics_job(spark, f"{tmp_path}/second").collect()))
 
 
+def test_run_log_takes_up_later_deliveries_of_a_logged_day(spark, tmp_path):
+    rows, log = [("1", "a", body(), at(0)), ("2", "b", body(), at(5)), ("3", "c", body(), at(DAY))], f"{tmp_path}/log"
+    for name, given in (("first", rows[:1]), ("second", rows)):
+        deliveries(spark, given).write.parquet(f"{tmp_path}/{name}/queue_messages.parquet")
+        found = jobs.load_run_log_job(spark, f"{tmp_path}/{name}", log).collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, quality.load_run_log(deliveries(spark, rows)).collect()))
+
+
 def test_run_log_counts_a_message_on_the_day_of_its_first_valid_delivery(spark, tmp_path):
     good = body(items=[item("A"), item("B")])
     rows = [("1", "a", "x", at(0)), ("1", "b", good, at(DAY)), ("1", "c", good, at(DAY + 1)), ("2", "d", body(), at(0)), ("2", "e", body(), at(2 * DAY))]
