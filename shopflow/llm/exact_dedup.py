@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 from shopflow.llm.columns import WHITE_SPACE, free_name
 
 
+def _groups(docs: DataFrame) -> DataFrame:
+    """One row per group of equal texts: hash, digest, keep_id and keep_length of the row that stays, and group_size."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    bare = F.regexp_replace(text, WHITE_SPACE, "")
+    same_bytes = (
+        docs.select(F.md5(bare).alias("hash"), bare.alias("bare"), F.char_length(text).alias("length"), "doc_id")
+        .groupBy("hash", "bare", "length").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first_id"))
+        .select("hash", F.sha2("bare", 256).alias("digest"), "length", "rows", "first_id")
+    )
+    best = F.max_by("first_id", "length")
+    return same_bytes.groupBy("hash", "digest").agg(best.alias("keep_id"), F.max("length").alias("keep_length"), F.sum("rows").alias("group_size"))
+
+
 def mark_duplicates(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with one more column, and its name: a struct of keep_id, group_size, kept and text_sha256.
 
@@ -27,15 +40,7 @@ def mark_duplicates(docs: DataFrame) -> tuple[DataFrame, str]:
     bare = F.regexp_replace(text, WHITE_SPACE, "")
     length = F.char_length(text)
 
-    same_bytes = (
-        docs.select(F.md5(bare).alias("hash"), bare.alias("bare"), length.alias("length"), "doc_id")
-        .groupBy("hash", "bare", "length").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first_id"))
-        .select("hash", F.sha2("bare", 256).alias("digest"), "length", "rows", "first_id")
-    )
-    best = F.max_by("first_id", "length")
-    groups = same_bytes.groupBy("hash", "digest").agg(
-        best.alias("keep_id"), F.max("length").alias("keep_length"), F.sum("rows").alias("group_size"))
-    groups = groups.select(F.struct("hash", "digest").alias(f"{name}_key"), F.struct("keep_id", "keep_length", "group_size").alias(f"{name}_group"))
+    groups = _groups(docs).select(F.struct("hash", "digest").alias(f"{name}_key"), F.struct("keep_id", "keep_length", "group_size").alias(f"{name}_group"))
 
     keyed = docs.withColumn(name, F.struct(F.md5(bare).alias("hash"), F.sha2(bare, 256).alias("digest")))
     keyed = keyed.withColumn(f"{name}_length", length)
@@ -50,9 +55,19 @@ def mark_duplicates(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each group of equal texts, with the columns of ``docs``."""
-    marked, name = mark_duplicates(docs)
-    return marked.where(F.col(name)["kept"]).select(*docs.columns)
+    """One row of each group of equal texts, with the columns of ``docs``: the one that ``mark_duplicates`` keeps.
+
+    Documents meet by text, length and id together, so the copies of one text are spread over tasks.
+    """
+    text, name = F.coalesce(F.col("text"), F.lit("")), free_name(docs, "row")
+    bare = F.regexp_replace(text, WHITE_SPACE, "")
+    keyed = docs.withColumn(name, F.struct(F.md5(bare).alias("hash"), F.sha2(bare, 256).alias("digest"), F.char_length(text).alias("length"), "doc_id"))
+    best = free_name(keyed, "best")
+    kept = _groups(docs).select(F.struct("hash", "digest", F.col("keep_length").alias("length"), F.col("keep_id").alias("doc_id")).alias(best))
+    # Rows that repeat the id, length and text of the best row are told apart by their other columns only.
+    repeats = Window.partitionBy(name).orderBy(F.xxhash64(*(c for c in docs.columns if c != "text")))
+    found = keyed.join(kept, F.col(name) == F.col(best), "left_semi").withColumn(best, F.row_number().over(repeats))
+    return found.where(F.col(best) == 1).select(*docs.columns)
 
 
 def duplicate_report(docs: DataFrame) -> DataFrame:

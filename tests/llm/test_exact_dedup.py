@@ -34,3 +34,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     bare = [re.sub(r"[\x20\x09-\x0D]", "", r.text or "") for r in rows]
     assert len(bare) == len(set(bare)) and all(r.kept == "own" for r in rows)
     assert drop_duplicates(docs.limit(0)).count() == 0
+
+
+def test_copies_of_one_text_are_spread_over_tasks(spark):
+    docs = documents(spark, [(i, "same text") for i in range(400)] + [(None, "no id")])
+    left = drop_duplicates(docs)
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == [("no id", None), ("same text", 0)]
+    # Whole documents are looked up by their own id, never joined to all copies of their text.
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "Join Inner" not in plan
