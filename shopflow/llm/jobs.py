@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.llm import (
+    clustering,
     exact_dedup,
     jaccard_join,
     mixing,
@@ -17,6 +18,7 @@ from shopflow.llm import (
     token_records,
     topk_search,
     toxicity,
+    whitening,
 )
 from shopflow.session import new_run_dir
 
@@ -65,9 +67,23 @@ def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(documents(spark, data_dir), tokenizer_file())
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def similar_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest inner products of every twentieth vector with all others."""
-    return topk_search.top_products(spark.read.parquet(f"{data_dir}/embeddings.parquet"), every=20, k=20)
+    return topk_search.top_products(embeddings(spark, data_dir), every=20, k=20)
+
+
+def vector_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of forty centroids each vector belongs to."""
+    return clustering.cluster_vectors(embeddings(spark, data_dir), clusters=40, rounds=5)
+
+
+def whitened_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector along the thirty-two directions of largest variance."""
+    return whitening.whiten(embeddings(spark, data_dir), components=32)
 
 
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
