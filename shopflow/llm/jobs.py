@@ -12,6 +12,8 @@ from shopflow.llm import (
     jaccard_join,
     mixing,
     packing,
+    personal_data,
+    personal_data_examples,
     quality,
     repeated_passages,
     token_counts,
@@ -46,6 +48,12 @@ def toxic_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.classify_toxicity(documents(spark, data_dir), labels(spark, data_dir))
 
 
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    tagger = personal_data.fit_personal_data(personal_data_examples.labelled_sentences(spark))
+    return personal_data.find_personal_data(documents(spark, data_dir), tagger)
+
+
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the training mix takes each document, in words."""
     return mixing.mix_report(documents(spark, data_dir))
