@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.schemas import MONEY
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def md5_key(prefix: str, *parts) -> Column:
@@ -37,7 +37,7 @@ def to_money(c: Column) -> Column:
 
 def to_int_exact(c: Column) -> Column:
     """Integer text (optional sign, digits) as int; anything else is null."""
-    return F.when(F.trim(c).rlike(r"^[+-]?[0-9]+$"), F.trim(c).try_cast("int"))
+    return F.when(F.trim(c).rlike(r"^[+-]?[0-9]+\z"), F.trim(c).try_cast("int"))
 
 
 def to_int_rounded(c: Column) -> Column:

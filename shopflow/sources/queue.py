@@ -36,18 +36,26 @@ def read_queue_messages(spark: SparkSession, path: str) -> DataFrame:
     return in_partitions(spark.read.schema(QUEUE_MESSAGES).parquet(path))
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """Read a text that should hold one JSON object; its fields are under ``value``.
+# JSON as the standard has it: no single quotes, no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The text is read as the value of an outer object, which fails if anything follows it.
-    """
+
+def parse_object(text: Column, schema: StructType) -> Column:
+    """Read a text that should hold one JSON object; its fields are under ``value``. See ``is_object``."""
     outer = StructType([StructField("value", schema), StructField("_corrupt_record", StringType())])
-    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), outer)
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), outer, _STRICT)
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """Whether the whole text is one JSON object; false for null."""
-    return F.coalesce(parsed["_corrupt_record"].isNull() & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    """Whether the whole text is one JSON object; false for null.
+
+    The reader ignores what follows a complete value. So the text has to fit both
+    as the value of an object and as the element of a list: a text that closes
+    the one early breaks the other.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_none:string>>", _STRICT)
+    alone = parsed["_corrupt_record"].isNull() & (F.size(listed) == 1)
+    return F.coalesce(alone & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def _json_type(body: Column, field: str) -> Column:
@@ -60,6 +68,13 @@ def _json_string(body: Column, field: str, text: Column) -> Column:
     return F.when(F.when(doubtful, _json_type(body, field) == "STRING").otherwise(True), text)
 
 
+def event_micros(text: Column, field: str, value: Column) -> Column:
+    """The field's ``value`` if it is a JSON integer or a string of ASCII digits."""
+    negative = value.rlike(r"^-[0-9]+\z")
+    whole = F.when(negative, _json_type(text, field) == "BIGINT").otherwise(value.rlike(DIGITS))
+    return F.when(whole, value.try_cast("bigint"))
+
+
 def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per delivery with the decoded body fields, validity reasons and flag.
 
@@ -70,9 +85,7 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     decoded = deliveries.withColumn("_b", parse_object(body, BODY))
     is_json = is_object(body, F.col("_b"))
     ts_text = b["event_timestamp"]
-    negative = ts_text.rlike("^-[0-9]+$")
-    whole = F.when(negative, _json_type(body, "event_timestamp") == "BIGINT").otherwise(ts_text.rlike(DIGITS))
-    micros = F.when(whole, ts_text.try_cast("bigint"))
+    micros = event_micros(body, "event_timestamp", ts_text)
     user_id, event_name, platform = (_json_string(body, f, b[f]) for f in ("user_id", "event_name", "platform"))
     reasons = F.array_compact(F.array(
         F.when(~is_json, F.lit(REASONS[0])),

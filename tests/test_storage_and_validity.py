@@ -1,5 +1,6 @@
 """Storage paths, stream sources and odd message bodies. All bodies here are made up for the tests."""
 
+import json
 import os
 
 import pytest
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 from helpers import at, body, deliveries
 from shopflow import jobs
 from shopflow.plans import layers, silver
+from shopflow.schemas import LANDED_FILES
+from shopflow.sources import bronze
 from shopflow.sources.queue import decode_deliveries
 from shopflow.sources.tables import path_exists, read_table, write_table
+from shopflow.streaming import pipeline
 
 GOOD = '"event_timestamp": 1709287200000000, "event_name": "view_item", "platform": "IOS"'
 
@@ -28,6 +32,31 @@ def test_only_one_whole_object_with_text_ids_is_valid(spark):
     assert reasons(spark, [whole.replace("1709287200000000", '"-5"')]) == [["bad_event_timestamp"]]
 
 
+def test_what_follows_an_object_makes_it_invalid(spark):
+    whole = f'{{"user_id": "a", {GOOD}}}'
+    tails = ["}", "}} garbage", "} garbage", ', "x": 1', f', "value": {whole}', f", {whole}", "]", "] garbage", f"] {whole}", "//", ","]
+    bodies = [whole + tail for tail in tails] + [whole.replace('"', "'"), whole.replace('"a"', '"a", "x": NaN'), whole.replace('"a"', "\"a\", 'x': 1")]
+    assert reasons(spark, bodies) == [["body_not_json"]] * len(bodies)
+    landed = pipeline.bronze_rows(deliveries(spark, [(str(i), "r", b, at(0)) for i, b in enumerate([*bodies, whole])]))
+    assert [r.message_id for r in landed.where("body_is_json").collect()] == [str(len(bodies))]
+    files = [(str(i), f'{{"message_id": "m", "body": {b}}}', 1, at(0)) for i, b in enumerate([*bodies, whole])]
+    files += [("tail", f'{{"message_id": "m", "body": {whole}}}}}', 1, at(0))]
+    assert [r.path for r in bronze.bronze_file_scan(spark.createDataFrame(files, LANDED_FILES)).collect()] == [str(tails.index(', "x": 1')), str(tails.index(f', "value": {whole}')), str(len(bodies))]
+    assert reasons(spark, [whole.replace("1709287200000000", '"17\\n"')]) == [["bad_event_timestamp"]]
+
+
+def test_stored_times_are_whole_numbers(spark):
+    times = {"-5": -5, '"17"': 17, '"-5"': None, "1.5": None, "null": None, '"x"': None}
+    files = [(t, f'{{"message_id": "m", "body": {{"event_timestamp": {t}}}}}', 1, at(0)) for t in times]
+    assert {r.path: r.event_timestamp_micros for r in bronze.bronze_file_scan(spark.createDataFrame(files, LANDED_FILES)).collect()} == times
+
+
+def test_cut_json_items_give_flagged_rows(spark):
+    items = json.dumps('[{"item_id": "A"}, {"item')
+    message = silver.silver_messages(deliveries(spark, [("m", "r", f'{{"user_id": "a", {GOOD}, "items": {items}}}', at(0))]))
+    assert [(r.item_id, r.items_flagged) for r in silver.normalize_items(message).collect()] == [("A", True)]
+
+
 def test_items_of_mixed_lists_are_kept(spark):
     lists = ['[{"item_id": "A"}, 5]', '[{"item_id": "A=b"}, {}, null, "x", {"item_id": "C"}]', "[{}]"]
     bodies = [f'{{"user_id": "a", {GOOD}, "items": {items}}}' for items in lists]
