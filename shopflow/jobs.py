@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopflow import schemas
 from shopflow.plans import gold, history, incremental, layers, metrics, models, quality, silver
 from shopflow.sources import bronze
-from shopflow.streaming import pipeline
+from shopflow.streaming import gold_load, pipeline
 from shopflow.session import configure, new_run_dir, storage_root
 from shopflow.sources.queue import read_queue_messages
 from shopflow.sources.tables import in_partitions, path_exists, read_table, write_and_read, write_table
@@ -479,15 +479,18 @@ def _stored_silver_events(spark, events: DataFrame) -> DataFrame:
 # ---- streaming ----------------------------------------------------------------
 
 
-def _queue_stream(spark, data_dir):
+def _queue_stream(spark, data_dir, files_per_batch: int = 1000):
     configure(spark)
-    return pipeline.queue_stream(spark, table_path(data_dir, "queue_messages"), max_files_per_trigger=1000)
+    return pipeline.queue_stream(spark, table_path(data_dir, "queue_messages"), max_files_per_trigger=files_per_batch)
 
 
-def land_bronze_job(spark, data_dir):
-    """Land the queue as a stream into bronze (partitioned by ingest date) and return the landed rows."""
-    run = new_run_dir(spark, "streams")
-    q = pipeline.land_bronze(_queue_stream(spark, data_dir), os.path.join(run, "bronze"), os.path.join(run, "ck"))
+def land_bronze_job(spark, data_dir, run: str | None = None):
+    """Land the queue as a stream into bronze (partitioned by ingest date) and return the landed rows.
+
+    ``run`` is the stream's folder; a later call with the same one lands only what has arrived since.
+    """
+    run = run or new_run_dir(spark, "streams")
+    q = pipeline.land_bronze(_queue_stream(spark, data_dir), os.path.join(run, "bronze"), os.path.join(run, "bronze_state"))
     q.awaitTermination()
     landed = spark.read.schema(
         "message_id string, receipt_handle string, body string, body_is_json boolean, ingest_date string"
@@ -495,28 +498,50 @@ def land_bronze_job(spark, data_dir):
     return landed.select("message_id", "receipt_handle", "ingest_date", "body", "body_is_json")
 
 
-def stream_sessions_job(spark, data_dir):
-    run = new_run_dir(spark, "streams")
-    out = os.path.join(run, "sessions")
-    q = pipeline.stream_sessions(_queue_stream(spark, data_dir), out, os.path.join(run, "ck"))
-    q.awaitTermination()
-    return spark.read.parquet(out).select("user_id", "session_start", "session_end", "events")
+def _streamed(spark, data_dir, run: str | None, tables: tuple[str, ...], files_per_batch: int) -> gold_load.GoldLoad:
+    """Load what the queue has for the stream in the folder ``run``, and return its tables."""
+    run = run or new_run_dir(spark, "streams")
+    stream = _queue_stream(spark, data_dir, files_per_batch)
+    query, load = gold_load.start_gold_load(stream, os.path.join(run, "gold"), os.path.join(run, "state"), tables)
+    query.awaitTermination()
+    return load
 
 
-def stream_hourly_list_activity_job(spark, data_dir):
-    run = new_run_dir(spark, "streams")
-    out = os.path.join(run, "hourly")
-    q = pipeline.stream_hourly_list_activity(_queue_stream(spark, data_dir), out, os.path.join(run, "ck"))
-    q.awaitTermination()
-    return spark.read.parquet(out)
+def stream_sessions_job(spark, data_dir, run: str | None = None, files_per_batch: int = 1000):
+    """Sessions kept current from the queue stream; ``run`` as for ``streaming_gold_load_job``."""
+    return _streamed(spark, data_dir, run, ("events",), files_per_batch).sessions(spark)
 
 
-def streaming_gold_load_job(spark, data_dir):
-    """Drive silver and event facts from the queue stream; return the event facts after all input."""
-    run = new_run_dir(spark, "streams")
-    q, load = pipeline.start_gold_load(_queue_stream(spark, data_dir), os.path.join(run, "gold"), os.path.join(run, "ck"))
-    q.awaitTermination()
-    return load.current_facts(spark).select(*schemas.FACT_EVENTS.fieldNames())
+def stream_hourly_list_activity_job(spark, data_dir, run: str | None = None, files_per_batch: int = 1000):
+    """Hourly impressions and clicks of each list, kept current from the queue stream."""
+    return _streamed(spark, data_dir, run, ("list_hours",), files_per_batch).list_hours(spark)
+
+
+def streaming_gold_load_job(spark, data_dir, run: str | None = None, files_per_batch: int = 1000):
+    """Keep bronze, silver and all gold tables current from the queue stream; returns the event facts.
+
+    ``run`` is the folder of the tables and the stream's progress. A later call with the same one
+    goes on from there; without one, a new stream starts.
+    """
+    run = run or new_run_dir(spark, "streams")
+    land_bronze_job(spark, data_dir, run)
+    return _streamed(spark, data_dir, run, gold_load.GOLD, files_per_batch).fact_events(spark)
+
+
+def streaming_item_facts_load_job(spark, data_dir, run: str | None = None, files_per_batch: int = 1000):
+    """Keep silver items and item facts current from the queue stream; returns the item facts."""
+    return _streamed(spark, data_dir, run, ("items",), files_per_batch).fact_event_items(spark)
+
+
+def streaming_dimensions_load_job(spark, data_dir, run: str | None = None, files_per_batch: int = 1000):
+    """Keep the product and user dimensions current from the queue stream; returns both in one table."""
+    load = _streamed(spark, data_dir, run, ("events", "products"), files_per_batch)
+    seen = ["first_seen_at", "last_seen_at"]
+    items = load.dim_items(spark).select(F.lit("item").alias("dimension"), F.col("item_id").alias("natural_id"), F.col("item_sk").alias("surrogate_key"),
+                                         F.col("item_name").alias("label"), *seen, F.lit(None).cast("int").alias("total_sessions"))
+    users = load.dim_users(spark).select(F.lit("user").alias("dimension"), F.col("user_id").alias("natural_id"), F.col("user_sk").alias("surrogate_key"),
+                                         F.col("last_platform").alias("label"), *seen, "total_sessions")
+    return items.unionByName(users)
 
 
 def stream_dedup_watermarked_job(spark, data_dir, delay: str = "2 hours"):

@@ -142,21 +142,28 @@ def dim_users(messages: DataFrame) -> DataFrame:
 
     Session numbers run 1..n per user, so the distinct session count is their maximum.
     """
-    s = sessionized_messages(messages)
-    agg = s.groupBy("user_id").agg(
+    return user_totals(sessionized_messages(messages)).select(*dim_user_columns())
+
+
+def user_totals(events: DataFrame) -> DataFrame:
+    """What the user dimension tells of each user, from sessionised messages."""
+    return events.groupBy("user_id").agg(
         F.min_by("platform", F.struct("event_timestamp_micros", "message_id")).alias("first_platform"),
         F.max_by("platform", F.struct("event_timestamp_micros", "message_id")).alias("last_platform"),
         F.min("event_timestamp_micros").alias("_first"),
         F.max("event_timestamp_micros").alias("_last"),
         F.max("session_number").alias("total_sessions"),
     )
-    return agg.select(
+
+
+def dim_user_columns() -> list[Column]:
+    return [
         md5_key("user:", "user_id").alias("user_sk"),
-        "user_id",
-        "first_platform",
-        "last_platform",
+        F.col("user_id"),
+        F.col("first_platform"),
+        F.col("last_platform"),
         F.timestamp_micros("_first").alias("first_seen_at"),
         F.timestamp_micros("_last").alias("last_seen_at"),
         F.col("total_sessions").cast("int").alias("total_sessions"),
         F.lit(True).alias("is_current"),
-    )
+    ]
