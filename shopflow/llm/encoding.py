@@ -21,7 +21,8 @@ from shopflow.llm.words import split_words, take_runs
 # Latin letters, then ASCII punctuation without the apostrophe, which can open a contraction.
 _TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _PLAIN = r'^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:-@\[-`{-~]*$'
-_CACHED_WORDS = 1_000_000
+_CACHED_BYTES = 32 << 20
+_WORD_BYTES = 128  # what a kept word takes beside its letters and ids
 _JOINED = 1000
 
 
@@ -48,22 +49,23 @@ def split_pieces(vocabulary: pa.Array) -> Pieces:
 
 
 class WordEncoder:
-    """Texts to ids; keeps the ids of up to a million words and then starts afresh."""
+    """Texts to ids; keeps the ids of words up to some 32 MB and then starts afresh."""
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks already run side by side
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        names = (self._tokenizer.id_to_token(i) or "" for i in range(size))
-        self._ends_word = np.fromiter((name.endswith("</w>") for name in names), bool, size)
+        self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        names = (self._tokenizer.id_to_token(i) or "" for i in range(self.size))
+        self._ends_word = np.fromiter((name.endswith("</w>") for name in names), bool, self.size)
         self._forget()
 
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
-        self._ids, self._used = np.empty(1 << 20, np.int32), 0
-        self._starts, self._lengths = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
+        self._held = 0
+        self._ids, self._used = np.empty(1 << 18, np.int32), 0
+        self._starts, self._lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and for each text where its ids start (one entry more than texts)."""
@@ -77,7 +79,7 @@ class WordEncoder:
         """The ids of each distinct word, as runs of one array."""
         pieces = split_pieces(vocabulary)
         stems, tails = pieces.stems, pieces.tails
-        if len(self._slots) + len(stems.dictionary) + len(tails.dictionary) > _CACHED_WORDS:
+        if self._held > _CACHED_BYTES:
             self._forget()
         stem_slots = self._find(stems.dictionary, pieces.plain)
         tail_slots = self._find(tails.dictionary, pa.array(np.zeros(len(tails.dictionary), bool)))
@@ -128,6 +130,7 @@ class WordEncoder:
         starts = np.concatenate([[0], ends[:-1]])
         self._starts[first:last], self._lengths[first:last] = self._used + starts, ends - starts
         self._slots.update(zip(words, range(first, last)))
+        self._held += sum(map(len, words)) + _WORD_BYTES * len(words) + ids.nbytes
         self._used += len(ids)
 
 

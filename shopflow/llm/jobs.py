@@ -97,8 +97,7 @@ def whitened_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the packed training sequences, read them back, and list where each piece of each document lies."""
     path = new_run_dir(spark, "sequences")
-    packed = packing.pack_documents(documents(spark, data_dir), tokenizer_file(), end_id=2, with_ids=True)
-    packing.sequences(packed).write.parquet(path, compression="zstd")
+    packing.pack_documents(documents(spark, data_dir), tokenizer_file(), end_id=2).write.parquet(path, compression="zstd")
     return packing.placements(spark.read.parquet(path))
 
 

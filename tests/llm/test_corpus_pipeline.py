@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -6,7 +7,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shopflow.llm import jobs
-from shopflow.llm.packing import token_pieces
 
 
 def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
@@ -44,7 +44,9 @@ def test_listed_pieces_have_the_checksums_of_their_documents(spark, tmp_path):
     docs = odd_documents(spark)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     listed = jobs.packed_sequences_job(spark, str(tmp_path))
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    pieces = token_pieces(docs, jobs.tokenizer_file(), end_id=2)
-    assert listed.columns == [*columns, "sequence_id", "offset"]
-    assert Counter(map(tuple, listed.select(columns).collect())) == Counter(map(tuple, pieces.select(columns).collect()))
+    assert listed.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    encoder, expected = Tokenizer.from_file(jobs.tokenizer_file()), Counter()
+    for r in docs.collect():
+        ids = np.array([*encoder.encode(r.text or "", add_special_tokens=False).ids, 2], "<u4")
+        expected.update((r.doc_id, at, len(ids[at : at + 4096]), zlib.crc32(ids[at : at + 4096]), len(ids)) for at in range(0, len(ids), 4096))
+    assert Counter(tuple(r)[:5] for r in listed.collect()) == expected

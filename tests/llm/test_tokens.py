@@ -8,7 +8,7 @@ from samples import ODD_TEXTS, odd_documents
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopflow.llm.packing import difference, fill_windows, pack_documents, sequences
+from shopflow.llm.packing import difference, fill_windows, pack_documents
 from shopflow.llm.token_counts import PieceCounter, WordPieceCounts, count_tokens
 from shopflow.llm.token_records import frame, read_token_records, record_digests, unframe, write_token_records
 
@@ -104,21 +104,20 @@ def test_differencing_balances_and_keeps_every_item():
 
 def test_packed_pieces_cover_every_id_once(spark):
     docs = odd_documents(spark)
-    packed = pack_documents(docs, FILE, end_id=2, with_ids=True)
-    rows, windows, texts = packed.collect(), defaultdict(list), defaultdict(list)
-    for r in rows:
-        assert zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length
-        windows[r.sequence_id].append((r.offset, r.length))
-        texts[r.doc_id].append((r.start, bytes(r.ids)))
-    for parts in windows.values():
+    texts, names = defaultdict(list), set()
+    for r in pack_documents(docs, FILE, end_id=2).collect():
+        assert r.sequence_id not in names and 1 <= r.length <= 4096
+        names.add(r.sequence_id)
+        assert len(r.ids) == 4 * (r.length if r.length & (r.length - 1) == 0 else 4096)
+        assert not any(r.ids[4 * r.length :])
         at = 0
-        for offset, length in sorted(parts):
-            assert offset == at
-            at += length
-        assert at <= 4096
+        for part in r.pieces:
+            assert part.offset == at
+            at += part.length
+            texts[part.doc_id].append((part.start, bytes(r.ids[4 * part.offset : 4 * at])))
+        assert at == r.length
+    assert len(texts) == len({r.doc_id for r in docs.collect()})
     for r in docs.where("doc_id IS NOT NULL AND doc_id <> 3").collect():
         whole = packed_bytes(ids_of(r.text, 2))
         assert b"".join(ids for _, ids in sorted(texts[r.doc_id])) == whole
-    for r in sequences(packed).collect():
-        assert len(r.ids) == 4 * (r.length if r.length & (r.length - 1) == 0 else 4096)
     assert pack_documents(docs.limit(0), FILE, end_id=2).count() == 0
