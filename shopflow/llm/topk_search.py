@@ -6,7 +6,8 @@ inequality. Vectors are dealt into blocks and each block is indexed by a tree:
 an entry holds a routing vector, the radius that covers all below it, and its
 distance to the routing vector above. A search opens the most promising entry
 first. It skips an entry if the stored distances alone show that nothing below
-can reach the k-th best score so far, and stops when no entry can.
+can reach the k-th best score so far, and ends when no entry can. Many queries
+go through a tree together, so that a page meets them in one matrix product.
 """
 
 from __future__ import annotations
@@ -32,85 +33,137 @@ _SLACK = 1e-6
 
 
 class Node(NamedTuple):
-    """A page. Inner pages hold routing vectors with radii and children, leaves hold rows of the block."""
+    """A page. Inner pages hold routing vectors with radii and children, leaves a run of the tree's vectors."""
 
-    points: np.ndarray
     to_parent: np.ndarray
+    points: np.ndarray | None
     radii: np.ndarray | None
     children: list | None
-    rows: np.ndarray | None
+    rows: slice | None
 
 
 class MetricTree:
-    """An index over integer vectors; ``keys`` settle ties, the smaller first."""
+    """An index over integer vectors; ``keys`` settle ties, the smaller first.
+
+    The tree keeps its vectors page by page: ``order`` tells which given row each one is.
+    """
 
     def __init__(self, vectors: np.ndarray, keys: np.ndarray):
-        self.vectors, self.keys = vectors, keys
         squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
         self.reach = squares.max(initial=0.0)
-        self.points = np.column_stack([vectors, np.sqrt(self.reach - squares)])
-        self.root = self._build(np.arange(len(vectors)), None)
-
-    def _build(self, rows: np.ndarray, parent: np.ndarray | None) -> Node:
-        points = self.points[rows]
-        above = np.zeros(len(rows)) if parent is None else np.linalg.norm(points - parent, axis=1)
+        points = np.column_stack([vectors, np.sqrt(self.reach - squares)])
+        order: list[np.ndarray] = []
+        self.root = self._build(points, np.arange(len(vectors)), None, order)
+        self.order = np.concatenate(order) if order else np.empty(0, np.int64)
+        small = np.abs(vectors).max(initial=0) < 1 << 24
+        self.vectors, self.keys = vectors[self.order].astype(np.int32 if small else np.int64), keys[self.order]
+
+    def _leaf(self, rows: np.ndarray, above: np.ndarray, order: list[np.ndarray]) -> Node:
+        start = sum(map(len, order))
+        ranked = np.argsort(above, kind="stable")
+        order.append(rows[ranked])
+        return Node(above[ranked], None, None, None, slice(start, start + len(rows)))
+
+    def _build(self, points: np.ndarray, rows: np.ndarray, parent: np.ndarray | None, order: list[np.ndarray]) -> Node:
+        own = points[rows]
+        above = np.zeros(len(rows)) if parent is None else np.linalg.norm(own - parent, axis=1)
         if len(rows) <= _PAGE:
-            return Node(points, above, None, None, rows)
+            return self._leaf(rows, above, order)
         # Routing vectors far from each other: each next one is the farthest from those chosen.
         chosen, nearest = [int(above.argmax())], np.full(len(rows), np.inf)
         owner = np.zeros(len(rows), np.int64)
         for n in range(_FANOUT):
-            distance = np.linalg.norm(points - points[chosen[n]], axis=1)
+            distance = np.linalg.norm(own - own[chosen[n]], axis=1)
             owner[distance < nearest] = n
             nearest = np.minimum(nearest, distance)
             chosen.append(int(nearest.argmax()))
         used = np.unique(owner)
         if len(used) == 1:  # all the same: pages of any rows do
-            return self._pages(rows, above)
+            cuts = np.array_split(np.arange(len(rows)), -(-len(rows) // _PAGE))
+            leaves = [self._leaf(rows[cut], np.linalg.norm(own[cut] - own[cut[0]], axis=1), order) for cut in cuts]
+            firsts = np.array([cut[0] for cut in cuts])
+            return Node(above[firsts], own[firsts], np.array([leaf.to_parent.max() for leaf in leaves]), leaves, None)
         routing = np.array(chosen)[used]
-        children = [self._build(rows[owner == n], self.points[rows[chosen[n]]]) for n in used]
+        children = [self._build(points, rows[owner == n], own[chosen[n]], order) for n in used]
         radii = np.array([nearest[owner == n].max() for n in used])
-        return Node(points[routing], above[routing], radii, children, None)
-
-    def _pages(self, rows: np.ndarray, above: np.ndarray) -> Node:
-        cuts = np.array_split(np.arange(len(rows)), -(-len(rows) // _PAGE))
-        firsts = np.array([cut[0] for cut in cuts])
-        points = self.points[rows]
-        leaves = [Node(points[cut], np.linalg.norm(points[cut] - points[cut[0]], axis=1), None, None, rows[cut]) for cut in cuts]
-        return Node(points[firsts], above[firsts], np.array([leaf.to_parent.max() for leaf in leaves]), leaves, None)
-
-    def search(self, query: np.ndarray, k: int, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of the ``k`` largest inner products with ``query``, without the row ``own``."""
-        point = np.append(query.astype(np.float64), 0.0)
-        base = point @ point + self.reach
-        rows, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        limit = np.inf  # a distance beyond which no row can reach the k-th best score
-        queue = [(0.0, 0, self.root, None)]
+        return Node(above[routing], own[routing], radii, children, None)
+
+    def search(self, queries: np.ndarray, k: int, own: np.ndarray) -> Best:
+        """The ``k`` largest inner products with each query, without the given row ``own`` (-1 for none).
+
+        All queries go through the tree together, a page being opened for those that it can still serve.
+        """
+        best = Best(len(queries), k, self.keys)
+        places = np.full(len(self.order) + 1, -1)
+        places[self.order] = np.arange(len(self.order))
+        own = places[own]
+        squares = (queries.astype(np.float64) ** 2).sum(axis=1)
+        # Doubles hold every product of small integers exactly, and multiply faster.
+        exact = max(np.abs(queries).max(initial=0), np.abs(self.vectors).max(initial=0)) ** 2 * max(queries.shape[1], 1) < 1 << 53
+        asked = queries.astype(np.float64 if exact else np.int64)
+        limits = np.full(len(queries), np.inf)  # distances beyond which no row can reach the k-th best score
+        everyone = np.arange(len(queries))
+        queue = [(0.0, 0, self.root, everyone, np.zeros(len(queries)), None)]
         opened = 0
-        while queue and queue[0][0] <= limit:
-            _, _, node, up = heapq.heappop(queue)
+        while queue:
+            _, _, node, who, closest, up = heapq.heappop(queue)
+            served = closest <= limits[who]
+            who = who[served]
+            if not len(who):
+                continue
             reach = 0.0 if node.radii is None else node.radii
-            near = slice(None) if up is None else np.abs(up - node.to_parent) - reach <= limit
+            near = np.ones(len(node.to_parent), bool)
+            if up is not None:  # stored distances to the routing vector above rule entries out without a computation
+                up = up[served]
+                near = (node.to_parent + reach >= (up - limits[who]).min()) & (node.to_parent - reach <= (up + limits[who]).max())
             if node.rows is not None:
-                found = node.rows[near]
-                found = found[found != own]
-                rows = np.concatenate([rows, found])
-                scores = np.concatenate([scores, self.vectors[found] @ query])
-                if len(rows) > k:
-                    best = np.lexsort((self.keys[rows], -scores))[:k]
-                    rows, scores = rows[best], scores[best]
-                if len(rows) == k:
-                    limit = np.sqrt(max(base - 2.0 * float(scores.min()), 0.0)) * (1 + _SLACK) + _SLACK
+                rows = np.arange(node.rows.start, node.rows.stop)[near]
+                scores = (asked[who] @ self.vectors[rows].T.astype(asked.dtype)).astype(np.int64)
+                changed = best.add(who, rows, scores, own)
+                least = best.scores[changed, -1].astype(np.float64)
+                reachable = np.sqrt(np.maximum(squares[changed] + self.reach - 2.0 * least, 0.0)) * (1 + _SLACK) + _SLACK
+                limits[changed] = np.where(best.rows[changed, -1] >= 0, reachable, np.inf)
                 continue
-            entries = np.arange(len(node.children))[near]
-            distances = np.linalg.norm(node.points[entries] - point, axis=1)
-            for entry, distance in zip(entries.tolist(), distances.tolist()):
-                opened += 1
-                closest = max(0.0, distance - node.radii[entry])
-                if closest <= limit:
-                    heapq.heappush(queue, (closest, opened, node.children[entry], distance))
-        best = np.lexsort((self.keys[rows], -scores))
-        return rows[best], scores[best]
+            entries = np.flatnonzero(near)
+            points = node.points[entries]
+            products = queries[who].astype(np.float64) @ points[:, :-1].T
+            distances = np.sqrt(np.maximum(squares[who][:, None] + (points * points).sum(axis=1) - 2 * products, 0.0))
+            bounds = np.maximum(distances - node.radii[entries] - _SLACK * (1 + distances), 0.0)
+            for i, entry in enumerate(entries):
+                possible = bounds[:, i] <= limits[who]
+                if possible.any():
+                    opened += 1
+                    part = bounds[possible, i]
+                    heapq.heappush(queue, (float(part.mean()), opened, node.children[entry], who[possible], part, distances[possible, i]))
+        return best
+
+
+class Best:
+    """The ``k`` best rows of each query so far, best first; -1 where there are fewer."""
+
+    def __init__(self, queries: int, k: int, keys: np.ndarray):
+        self.keys = keys
+        self.rows = np.full((queries, k), -1)
+        self.scores = np.full((queries, k), np.iinfo(np.int64).min)
+
+    def add(self, who: np.ndarray, rows: np.ndarray, scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Take in the scores of some queries with some rows; returns the queries whose best rows may have changed."""
+        k = self.rows.shape[1]
+        least = self.scores[who, -1]
+        if len(rows) > k:
+            least = np.maximum(least, np.partition(scores, len(rows) - k - 1, axis=1)[:, len(rows) - k - 1])
+        query, found = np.nonzero(scores >= least[:, None])
+        score, query, found = scores[query, found], who[query], rows[found]
+        other = found != own[query]
+        score, query, found = score[other], query[other], found[other]
+        changed = np.unique(query)
+        query = np.concatenate([np.repeat(changed, k), query])
+        score, found = np.concatenate([self.scores[changed].ravel(), score]), np.concatenate([self.rows[changed].ravel(), found])
+        order = np.lexsort((np.where(found < 0, np.iinfo(np.int64).max, self.keys[found]), ~score, query))
+        first = np.searchsorted(query[order], changed)
+        kept = order[first[:, None] + np.arange(k)]
+        self.scores[changed], self.rows[changed] = score[kept], found[kept]
+        return changed
 
 
 def _usable(scaled: str) -> F.Column:
@@ -154,10 +207,13 @@ def top_products(vectors: DataFrame, every: int, k: int, scale: int = 64) -> Dat
             for queries, packed in zip(batch.column("queries"), batch.column("tree")):
                 tree, numbers = pickle.loads(packed.as_py())
                 place = {number: i for i, number in enumerate(numbers.tolist())}
-                for query in queries.as_py():
-                    found, scores = tree.search(np.array(query["x"], np.int64), k, place.get(query["row"], -1))
-                    own = [pa.array([query[c]] * len(found), pa.int64()) for c in ("row", "vec_id")]
-                    yield pa.record_batch([*own, pa.array(tree.keys[found], pa.int64()), pa.array(scores)], ["row", "query_id", "vec_id", "score"])
+                asked = queries.values
+                own = np.array([place.get(row, -1) for row in asked.field("row").to_pylist()])
+                best = tree.search(asked.field("x").flatten().to_numpy().reshape(len(asked), -1), k, own)
+                query, rank = np.nonzero(best.rows >= 0)
+                found = best.rows[query, rank]
+                ids = [asked.field(name).take(pa.array(query)) for name in ("row", "vec_id")]
+                yield pa.record_batch([*ids, pa.array(tree.keys[found]), pa.array(best.scores[query, rank])], ["row", "query_id", "vec_id", "score"])
 
     found = pairs.select("queries", "tree").mapInArrow(search, "row long, query_id long, vec_id long, score long")
     best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")

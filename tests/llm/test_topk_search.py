@@ -34,9 +34,10 @@ def test_trees_skip_pages_and_stay_exact():
     centres = rng.integers(-60, 60, (40, 8))
     vectors = centres[rng.integers(0, 40, 5000)] + rng.integers(-3, 4, (5000, 8))
     tree = MetricTree(vectors, np.arange(5000))
-    for query in range(0, 5000, 500):
+    queries = np.arange(0, 5000, 50)
+    best = tree.search(vectors[queries], 10, queries)
+    for i, query in enumerate(queries):
         scores = vectors @ vectors[query]
         scores[query] = -(1 << 60)
-        best = np.lexsort((np.arange(5000), -scores))[:10]
-        rows, found = tree.search(vectors[query], 10, query)
-        assert rows.tolist() == best.tolist() and found.tolist() == scores[best].tolist()
+        expected = np.lexsort((np.arange(5000), -scores))[:10]
+        assert tree.order[best.rows[i]].tolist() == expected.tolist() and best.scores[i].tolist() == scores[expected].tolist()
