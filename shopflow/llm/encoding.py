@@ -10,6 +10,7 @@ This holds for the lower-casing word encoders whose pieces end in ``</w>``.
 from __future__ import annotations
 
 import os
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from shopflow.llm.words import split_words, take_runs
 # Latin letters, then ASCII punctuation without the apostrophe, which can open a contraction.
 _TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _PLAIN = r'^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:-@\[-`{-~]*$'
-_CACHED_BYTES = 32 << 20
+_CACHED_BYTES = 128 << 20
 _WORD_BYTES = 128  # what a kept word takes beside its letters and ids
 _JOINED = 1000
 
@@ -49,7 +50,7 @@ def split_pieces(vocabulary: pa.Array) -> Pieces:
 
 
 class WordEncoder:
-    """Texts to ids; keeps the ids of words up to some 32 MB and then starts afresh."""
+    """Texts to ids; keeps the ids of words up to some 128 MB and then starts afresh."""
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks already run side by side
@@ -98,10 +99,14 @@ class WordEncoder:
     def _find(self, pieces: pa.Array, plain: pa.Array) -> np.ndarray:
         """Where the ids of these distinct pieces are kept, after encoding those that are new."""
         names = pieces.to_pylist()
-        new = [(name, letters) for name, letters in zip(names, plain.to_pylist()) if name not in self._slots]
-        self._learn([name for name, letters in new if letters], joined=True)
-        self._learn([name for name, letters in new if not letters])
-        return np.fromiter(map(self._slots.__getitem__, names), np.int64, len(names))
+        slots = np.fromiter(map(self._slots.get, names, repeat(-1)), np.int64, len(names))
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            letters = plain.to_numpy(zero_copy_only=False)[new]
+            self._learn([names[i] for i in new[letters]], joined=True)
+            self._learn([names[i] for i in new[~letters]])
+            slots[new] = [self._slots[names[i]] for i in new]
+        return slots
 
     def _learn(self, words: list[str], joined: bool = False) -> None:
         """Encode new words; words of letters only go in long lines, cut again after each word's last piece."""

@@ -24,7 +24,7 @@ from shopflow.session import new_run_dir
 CAPACITY = 4096
 _GROUP_WINDOWS = 256
 _GROUP_PIECES = 8192
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
 _PIECE = ["offset", "length", "start", "doc_tokens", "doc_id"]
 
 
