@@ -248,13 +248,16 @@ def latest_platform_per_user_job(spark, data_dir):
     return metrics.latest_platform_per_user(messages(spark, data_dir))
 
 
-def trailing_7day_metrics_job(spark, data_dir, as_of: str | None = None):
-    """Seven-day metrics ending at ``as_of`` (default: the latest event date)."""
+def trailing_7day_metrics_job(spark, data_dir, as_of: str | None = None, target: str | None = None):
+    """Seven-day metrics ending at ``as_of`` (default: the latest event date).
+
+    They are written to ``target`` as the partition of that date; other dates' partitions stay.
+    """
+    target = target or os.path.join(new_run_dir(spark, "tables"), "trailing_metrics")
     events = _events(spark, data_dir)
     as_of = as_of or metrics.latest_event_date(events)
-    if as_of is None:
-        return metrics.trailing_window_metrics(events, _view(spark, data_dir), "1970-01-01").limit(0)
-    return metrics.trailing_window_metrics(events, _view(spark, data_dir), as_of)
+    found = metrics.trailing_window_metrics(events, _view(spark, data_dir), as_of or "1970-01-01")
+    return write_and_read(spark, found if as_of else found.limit(0), target, found.schema, "window_end").where(F.col("window_end") == as_of)
 
 
 def list_purchase_attribution_job(spark, data_dir):
@@ -408,7 +411,23 @@ def incremental_events_load_job(spark, data_dir, target: str | None = None):
 
 
 def sessionize_with_history_job(spark, data_dir):
-    return incremental.sessionize_with_history(messages(spark, data_dir), loaded_events(spark, data_dir))
+    """Number the sessions of all users with new events; the stored facts are written as a new snapshot with these ids."""
+    run, facts = new_run_dir(spark, "tables"), loaded_events(spark, data_dir)
+    sessions = incremental.sessionize_with_history(messages(spark, data_dir), facts)
+    sessions = write_and_read(spark, sessions, os.path.join(run, "sessions"), sessions.schema)
+    write_table(incremental.renumbered_facts(facts, sessions), os.path.join(run, "fact_events"), "event_date")
+    return sessions
+
+
+def unite_event_history_job(spark, data_dir):
+    """Write one event history from the loaded facts, the landed files and the queue, and its user dimension."""
+    run = new_run_dir(spark, "tables")
+    landed = bronze.bronze_messages(landed_files(spark, data_dir))
+    united = incremental.unite_histories(loaded_events(spark, data_dir), landed, messages(spark, data_dir))
+    stored = write_and_read(spark, united, os.path.join(run, "fact_events"), united.schema, "event_date")
+    users = gold.user_totals(stored.withColumn("message_id", F.coalesce("raw_message_id", F.lit(""))))
+    write_table(users.select(*gold.dim_user_columns()), os.path.join(run, "dim_users"))
+    return stored.drop("event_timestamp_micros", "session_number")
 
 
 def merge_batch_into_facts_job(spark, data_dir):
@@ -435,6 +454,14 @@ def upsert_dim_items_job(spark, data_dir):
     return spark.read.schema(merged.schema).parquet(path)
 
 
+def scd2_merge_dim_items_job(spark, data_dir):
+    """Merge the batch into the product dimension with a row for each change of attributes; written as a new snapshot."""
+    prior = spark.read.parquet(table_path(data_dir, "item_dim_prior"))
+    items = silver.silver_items_from(silver.with_items(messages(spark, data_dir)), keep=["event_timestamp_micros"])
+    merged = history.merge_item_history(prior, items)
+    return write_and_read(spark, merged, os.path.join(new_run_dir(spark, "tables"), "dim_items"), merged.schema)
+
+
 def sessions_since_load_job(spark, data_dir):
     prior = spark.read.parquet(table_path(data_dir, "user_dim_prior"))
     return incremental.sessions_since_load(loaded_events(spark, data_dir), prior)
@@ -469,6 +496,30 @@ def silver_events_from_bronze_job(spark, data_dir):
     return _stored_silver_events(spark, events)
 
 
+def compact_bronze_job(spark, data_dir, target: str | None = None):
+    """Append the files that ``target`` lacks to it, a bronze table of few large files by date, and return the table."""
+    target = target or os.path.join(new_run_dir(spark, "tables"), "bronze")
+    rows = bronze.compacted(landed_files(spark, data_dir))
+    write_table(rows.join(read_table(spark, target, rows.schema).select("path"), "path", "left_anti"), target, "partition_date", mode="append")
+    return read_table(spark, target, rows.schema)
+
+
+def rebuild_from_bronze_job(spark, data_dir):
+    """Write all silver and gold tables anew from the landed files; returns the item facts with their events.
+
+    Unreadable files are listed in a quarantine table.
+    """
+    run, files = new_run_dir(spark, "rebuilt"), landed_files(spark, data_dir)
+    write_table(bronze.unreadable_files(files), os.path.join(run, "unreadable_files"))
+    tables = layers.build_tables(bronze.bronze_messages(files))
+    layers.export_tables(spark, tables, run)
+    events = layers.read_export(spark, run, "fact_events").select(
+        "event_id", "event_timestamp", "user_id", "event_name", "platform", "session_id", "event_date")
+    columns = [c for c in schemas.FACT_EVENT_ITEMS.fieldNames() if c not in ("item_list_id", "item_category", "item_brand")]
+    items = layers.read_export(spark, run, "fact_event_items").select(*columns)
+    return items.join(events, "event_id").select(*columns, *events.drop("event_id").columns)
+
+
 def _stored_silver_events(spark, events: DataFrame) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "tables"), "silver_events")
     staged, part = layers._with_partition("silver_events", events)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.columns import session_id
 from shopflow.operators.dedup import with_copy_count
 from shopflow.operators.sessionize import sessionize
-from shopflow.plans.gold import fact_events
+from shopflow.plans.gold import fact_event_columns, fact_events
 from shopflow.plans.silver import silver_events
 
 
@@ -86,6 +86,30 @@ def sessionize_with_history(messages: DataFrame, loaded_events: DataFrame) -> Da
     )
 
 
+def renumbered_facts(facts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Stored event facts with the session ids of ``sessions``, where that has their message."""
+    ids = sessions.select(F.col("message_id").alias("raw_message_id"), F.col("session_id").alias("_new"))
+    joined = facts.join(ids, "raw_message_id", "left")
+    return joined.withColumn("session_id", F.coalesce("_new", "session_id")).select(*facts.columns)
+
+
+def unite_histories(loaded_events: DataFrame, landed: DataFrame, queue: DataFrame) -> DataFrame:
+    """One event history of an older loader's facts and the silver messages of its files and of the queue.
+
+    A message counts once, from the first source that has it; loaded rows without
+    a message id all stay. Adds ``source``, and ``session_number`` over all of a
+    user's events.
+    """
+    columns = [*loaded_events.drop("processed_at").columns, "source"]
+    union = dedup_loaded_events(loaded_events).withColumn("source", F.lit("loaded")).select(*columns)
+    for source, messages in (("landed", landed), ("queue", queue)):
+        unseen = messages.join(loaded_message_ids(union), "message_id", "left_anti").withColumn("session_id", F.lit(None).cast("string"))
+        union = union.unionByName(unseen.select(*fact_event_columns(None)).withColumn("source", F.lit(source)).select(*columns))
+    timed = union.withColumn("event_timestamp_micros", F.unix_micros("event_timestamp"))
+    numbered = sessionize(timed, tiebreak_col="event_id")
+    return numbered.withColumn("session_id", session_id("user_id", "session_number")).select(*columns, "event_timestamp_micros", "session_number")
+
+
 def merge_into_facts(messages: DataFrame, facts: DataFrame) -> DataFrame:
     """The event facts after loading a batch: double loads dropped, unseen messages added, sessions numbered anew.
 

@@ -62,7 +62,7 @@ def _json_type(body: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), f"$.{field}", "variant"))
 
 
-def _json_string(body: Column, field: str, text: Column) -> Column:
+def json_string(body: Column, field: str, text: Column) -> Column:
     """The field if it is a JSON string. Only text that could stem from another type is looked up again."""
     doubtful = text.rlike(r"^(-?[0-9]|[\[{]|true$|false$)")
     return F.when(F.when(doubtful, _json_type(body, field) == "STRING").otherwise(True), text)
@@ -86,7 +86,7 @@ def decode_deliveries(deliveries: DataFrame) -> DataFrame:
     is_json = is_object(body, F.col("_b"))
     ts_text = b["event_timestamp"]
     micros = event_micros(body, "event_timestamp", ts_text)
-    user_id, event_name, platform = (_json_string(body, f, b[f]) for f in ("user_id", "event_name", "platform"))
+    user_id, event_name, platform = (json_string(body, f, b[f]) for f in ("user_id", "event_name", "platform"))
     reasons = F.array_compact(F.array(
         F.when(~is_json, F.lit(REASONS[0])),
         F.when(is_json & ts_text.isNull(), F.lit(REASONS[1])),
