@@ -14,6 +14,7 @@ from shopflow.functions.columns import md5_key
 from shopflow.operators.dedup import keep_first
 from shopflow.operators.runs import number_runs, time_chunk
 from shopflow.schemas import ITEM_ATTRIBUTES
+from shopflow.session import storage_root
 
 
 def _changed(prev: Column, cur: Column) -> Column:
@@ -27,14 +28,20 @@ _ORDER = ["event_timestamp_micros", "message_id", "item_index"]
 
 
 def _numbered(items: DataFrame) -> DataFrame:
-    """Item rows with ``version``, the number of their run of equal attributes within the product."""
+    """Item rows with ``version``, the number of their run of equal attributes within the product.
+
+    Rows are dealt by product and day, also where a join has dealt them by
+    product alone, so that no task gets all rows of a popular one.
+    """
+    day = time_chunk("event_timestamp_micros", 24 * 3600 * 1_000_000)
+    rows = items.where(F.col("item_id").isNotNull()).select("item_id", *_ORDER, *ITEM_ATTRIBUTES, day.alias("_day"))
     return number_runs(
-        items.where(F.col("item_id").isNotNull()).select("item_id", *_ORDER, *ITEM_ATTRIBUTES),
+        rows.repartition("item_id", "_day"),
         keys=["item_id"],
         order=_ORDER,
         values=list(ITEM_ATTRIBUTES),
         breaks=_changed,
-        chunk=time_chunk("event_timestamp_micros", 24 * 3600 * 1_000_000),
+        chunk=F.col("_day"),
         out_col="version",
     )
 
@@ -81,7 +88,8 @@ def merge_item_history(prior: DataFrame, items: DataFrame) -> DataFrame:
         F.any_value(F.struct(*ITEM_ATTRIBUTES)).alias("_a"), F.min("event_timestamp_micros").alias("_from"), F.max("event_timestamp_micros").alias("_to"))
     runs = runs.join(known, "item_id", "left")
     goes_on = (F.col("version") == 1) & F.col("_sk").isNotNull() & ~_changed(F.col("_had"), F.col("_a"))
-    runs = runs.withColumn("_goes_on", goes_on)
+    storage_root(prior.sparkSession)
+    runs = runs.withColumn("_goes_on", goes_on).checkpoint()  # used three times below
     products = runs.groupBy("item_id").agg(
         F.max("version").alias("_runs"), F.max(F.col("_goes_on").cast("int")).alias("_kept"),
         F.max(F.when(F.col("_goes_on"), F.col("_to"))).alias("_until"), F.max("_sk").alias("_sk"))
