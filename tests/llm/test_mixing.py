@@ -1,9 +1,10 @@
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
 from samples import documents, odd_documents
-from shopflow.llm.mixing import mix_documents, mix_report, source_targets
+from shopflow.llm.mixing import extra_arcs, mix_documents, mix_plan, mix_report, source_targets
 
 
 def expected_targets(sizes):
@@ -39,6 +40,31 @@ def test_taken_words_come_near_the_targets(spark):
     assert sorted(rows) == sorted(mix_report(docs.repartition(3)).collect())
 
 
+def test_small_uneven_sources_miss_their_targets_by_one_document_at_most(spark):
+    docs = documents(spark, [(i, "w " * (1 + i * i % 97), s) for i, s in enumerate(["a", "b", "c", None, "e"] * 50)] + [(999, "w " * 800, "c"), (1000, None, "f")])
+    for seed in range(3):
+        rows = mix_plan(docs, seed=seed)[0].select("source", "mix.*").collect()
+        by_source = defaultdict(list)
+        for r in rows:
+            by_source[r.source].append(r)
+        assert len(rows) == 252
+        for of in by_source.values():
+            assert {r.copies - math.floor(r.target / max(1, r.source_size)) for r in of} <= {0, 1}
+            assert abs(sum(r.size * r.copies for r in of) - of[0].target) <= max(r.size for r in of) + 1
+
+
+def test_a_document_is_drawn_with_the_chance_of_its_source(spark):
+    rows = spark.createDataFrame([("s", d, size) for d, size in ((-9, 5), (-3, 1), (0, 0), (4, 30), (1 << 60, 4))], "source string, draw long, size long")
+    targets = spark.createDataFrame([("s", 40, 58.0)], "source string, source_size long, target double")
+    begins = {-9: 0, -3: 5, 4: 6, 1 << 60: 36}
+    for seed in range(12):
+        arc = extra_arcs(rows, targets, seed).first()
+        start = spark.range(1).select(F.pmod(F.xxhash64(F.lit(seed), F.lit("s")), F.lit(40))).first()[0]
+        for draw, at in begins.items():
+            after, before = draw >= arc.first_draw, draw < arc.stop_draw
+            assert ((after or before) if arc.wraps else (after and before)) == ((at - start) % 40 < 18)
+
+
 def test_mix_emits_each_document_as_often_as_planned(spark):
     docs = odd_documents(spark)
     plan = Counter()
