@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.columns import WHITE_SPACE, free_name
 
+# The rows of one text are dealt over at most this many tasks by their ids.
+_SHARES = 1024
+
 
 def _groups(docs: DataFrame) -> DataFrame:
     """One row per group of equal texts: hash, digest, keep_id and keep_length of the row that stays, and group_size."""
@@ -40,15 +43,19 @@ def mark_duplicates(docs: DataFrame) -> tuple[DataFrame, str]:
     bare = F.regexp_replace(text, WHITE_SPACE, "")
     length = F.char_length(text)
 
-    groups = _groups(docs).select(F.struct("hash", "digest").alias(f"{name}_key"), F.struct("keep_id", "keep_length", "group_size").alias(f"{name}_group"))
+    share = F.pmod(F.hash("doc_id"), F.lit(_SHARES))
+    key = F.struct(F.md5(bare).alias("hash"), F.sha2(bare, 256).alias("digest"))
+    keyed = docs.withColumn(name, key).withColumn(f"{name}_share", share).withColumn(f"{name}_length", length)
 
-    keyed = docs.withColumn(name, F.struct(F.md5(bare).alias("hash"), F.sha2(bare, 256).alias("digest")))
-    keyed = keyed.withColumn(f"{name}_length", length)
-    joined = keyed.join(groups, F.col(name) == F.col(f"{name}_key"))
+    # A text's group is looked up once for each share of its rows, then the rows of each share meet it by themselves.
+    groups = _groups(docs).select(F.struct("hash", "digest").alias("of"), F.struct("keep_id", "keep_length", "group_size").alias(f"{name}_group"))
+    shares = docs.select(key.alias(f"{name}_key"), share.alias(f"{name}_key_share")).distinct()
+    shares = shares.join(groups, F.col(f"{name}_key") == F.col("of")).drop("of")
+    joined = keyed.join(shares, (F.col(name) == F.col(f"{name}_key")) & (F.col(f"{name}_share") == F.col(f"{name}_key_share")))
     group = F.col(f"{name}_group")
     best_row = group["keep_id"].eqNullSafe(F.col("doc_id")) & (group["keep_length"] == F.col(f"{name}_length"))
     # Rows that repeat the id, length and text of the best row are told apart by their other columns only.
-    repeats = Window.partitionBy(f"{name}_key", "doc_id", f"{name}_length").orderBy(F.xxhash64(*(c for c in docs.columns if c != "text")))
+    repeats = Window.partitionBy(name, f"{name}_share", "doc_id", f"{name}_length").orderBy(F.xxhash64(*(c for c in docs.columns if c != "text")))
     mark = F.struct(group["keep_id"].alias("keep_id"), group["group_size"].alias("group_size"),
                     (best_row & (F.row_number().over(repeats) == 1)).alias("kept"), F.col(name)["digest"].alias("text_sha256"))
     return joined.select(*docs.columns, mark.alias(name)), name
