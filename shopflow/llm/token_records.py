@@ -53,9 +53,15 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host: one without them lies on the cluster's default file system, not on a task's own disk."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def locate(path: str) -> tuple[pa.fs.FileSystem, str]:
-    """The file system and inner path of any path that pyarrow reaches: local or shared disks, HDFS, object stores."""
-    if re.match(r"file:|/", path):
+    """The file system and inner path of any full path that pyarrow reaches: local or shared disks, HDFS, object stores."""
+    if path.startswith("file:"):
         return pa.fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
     return pa.fs.FileSystem.from_uri(path)
 
@@ -68,6 +74,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     only. An empty table gives an empty index. A task that runs again writes a
     new shard, and the index names the shard of the attempt that counted.
     """
+    path = full_path(docs.sparkSession, path)
     store = f"{path}/shards"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +112,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """Where each record lies: doc_id, shard, position and length in bytes, and start, the ids in all records before."""
+    path = full_path(spark, path)
     index = spark.read.parquet(f"{path}/index")
     shards = running_total(index.groupBy("part").agg(F.sum("n_tokens").alias("ids")), "part", "ids", "earlier")
     located = index.join(shards, "part")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from shopflow.llm.packing import difference, fill_windows, pack_documents
 from shopflow.llm.token_counts import PieceCounter, WordPieceCounts, count_tokens
-from shopflow.llm.token_records import frame, read_token_records, record_digests, unframe, write_token_records
+from shopflow.llm.token_records import frame, full_path, read_token_records, record_digests, unframe, write_token_records
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ENCODER = Tokenizer.from_file(FILE)
@@ -44,6 +44,17 @@ def test_empty_table_gives_an_empty_index(spark, tmp_path):
     assert record_digests(write_token_records(odd_documents(spark).limit(0), str(tmp_path), FILE, 1)).count() == 0
 
 
+def test_paths_without_a_scheme_lie_on_the_default_file_system(spark):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    default = settings.get("fs.defaultFS")
+    assert full_path(spark, "/tmp/records") == "file:/tmp/records"
+    settings.set("fs.defaultFS", "hdfs://127.0.0.1:8020")
+    try:
+        assert full_path(spark, "/tmp/records") == "hdfs://127.0.0.1:8020/tmp/records"
+    finally:
+        settings.set("fs.defaultFS", default)
+
+
 def test_damaged_records_are_refused():
     record = frame(b"payload")
     assert unframe(record) == b"payload"
