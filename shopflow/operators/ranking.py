@@ -31,3 +31,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     sizes = running_total(stored.groupBy("_part").agg(F.count("*").alias("_rows")), "_part", "_rows", "_before")
     within = F.col(name).bitwiseAND(F.lit((1 << 33) - 1))
     return stored.join(sizes, "_part").withColumn(name, F.col("_before") + within).select(*df.columns, name)
+
+
+def dense_rank(df: DataFrame, value: str, order: Column, name: str) -> DataFrame:
+    """Add ``name``: the dense rank of ``value`` in ``order``, from 1; rows of equal value share a rank, nulls too.
+
+    The rows are stored once. Only distinct values are numbered, so a value that
+    most rows share is one row in the sort, and its rows stay spread over tasks.
+    """
+    path = new_run_dir(df.sparkSession, "ranked")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    ranks = number_rows(stored.select(value).distinct(), [order], name).withColumnRenamed(value, "_value")
+    ranked = stored.join(ranks, F.col(value).eqNullSafe(F.col("_value")))
+    return ranked.select(*df.columns, (F.col(name) + 1).alias(name))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import seconds_between
+from shopflow.operators.ranking import dense_rank
 from shopflow.operators.runs import time_chunk, with_next
 
 VIEW_LIST, VIEW_ITEM, CHECKOUT, PURCHASE = "view_item_list", "view_item", "begin_checkout", "purchase"
@@ -75,13 +76,10 @@ def _impressions_clicks(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def list_ctr(view: DataFrame) -> DataFrame:
-    """Clicks over impressions per list, with a dense rank (null CTR ranks last).
-
-    The rank window runs over one row per list name, after aggregation.
-    """
+    """Clicks over impressions per list, with a dense rank (null CTR ranks last)."""
     per_list = _impressions_clicks(view, ["item_list_name"])
-    rank = F.dense_rank().over(Window.orderBy(F.desc_nulls_last("ctr")))
-    return per_list.withColumn("ctr_rank", rank.cast("int"))
+    ranked = dense_rank(per_list, "ctr", F.desc_nulls_last("ctr"), "ctr_rank")
+    return ranked.withColumn("ctr_rank", F.col("ctr_rank").cast("int"))
 
 
 def list_position_ctr(view: DataFrame) -> DataFrame:
