@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schemas
-from shopflow.plans import gold, history, incremental, layers, metrics, models, quality, silver
+from shopflow.plans import appeal, gold, history, incremental, layers, metrics, models, quality, silver
 from shopflow.sources import bronze
 from shopflow.streaming import gold_load, pipeline
 from shopflow.session import configure, new_run_dir, storage_root
@@ -644,3 +644,8 @@ def user_engagement_segments_job(spark, data_dir, k: int = 4):
     model = models.fit_segments(feats, k)
     model.write().overwrite().save(os.path.join(new_run_dir(spark, "models"), "engagement_segments"))
     return models.assign_segments(model, feats)
+
+
+def product_appeal_job(spark, data_dir):
+    """Which products draw clicks by themselves, apart from the list positions they were shown in."""
+    return appeal.product_appeal(_rows(spark, data_dir))
