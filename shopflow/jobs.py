@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import schemas
-from shopflow.plans import appeal, gold, history, incremental, layers, metrics, models, quality, silver
+from shopflow.plans import appeal, gold, history, incremental, layers, metrics, models, quality, recommend, silver
 from shopflow.sources import bronze
 from shopflow.streaming import gold_load, pipeline
 from shopflow.session import configure, new_run_dir, storage_root
@@ -649,3 +649,11 @@ def user_engagement_segments_job(spark, data_dir, k: int = 4):
 def product_appeal_job(spark, data_dir):
     """Which products draw clicks by themselves, apart from the list positions they were shown in."""
     return appeal.product_appeal(_rows(spark, data_dir))
+
+
+def product_recommendations_job(spark, data_dir):
+    """Ten products for each shopper to see next, learnt from all but the last seven days; the fitted lists are saved."""
+    seen = recommend.before_test_days(recommend.browsing(_rows(spark, data_dir)))
+    shoppers = recommend.shopper_groups(seen)
+    lists = recommend.fit(seen, shoppers, os.path.join(new_run_dir(spark, "models"), "product_recommendations"))
+    return recommend.recommend(seen, shoppers, *lists)
