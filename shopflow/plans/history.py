@@ -14,7 +14,8 @@ from shopflow.functions.columns import md5_key
 from shopflow.operators.dedup import keep_first
 from shopflow.operators.runs import number_runs, time_chunk
 from shopflow.schemas import ITEM_ATTRIBUTES
-from shopflow.session import storage_root
+from shopflow.session import new_run_dir, storage_root
+from shopflow.sources.tables import write_and_read
 
 
 def _changed(prev: Column, cur: Column) -> Column:
@@ -35,6 +36,8 @@ def _numbered(items: DataFrame) -> DataFrame:
     """
     day = time_chunk("event_timestamp_micros", 24 * 3600 * 1_000_000)
     rows = items.where(F.col("item_id").isNotNull()).select("item_id", *_ORDER, *ITEM_ATTRIBUTES, day.alias("_day"))
+    # Stored once: numbering runs reads the rows twice, and would parse all item lists again.
+    rows = write_and_read(rows.sparkSession, rows, new_run_dir(rows.sparkSession, "item_rows"), rows.schema)
     return number_runs(
         rows.repartition("item_id", "_day"),
         keys=["item_id"],
