@@ -4,12 +4,15 @@ import datetime as dt
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopflow import jobs
 from shopflow.functions import item_text
-from shopflow.plans import quality, silver
+from shopflow.plans import layers, quality, silver
 from shopflow.schemas import QUEUE_MESSAGES
-from shopflow.sources.queue import decode_deliveries
+from shopflow.session import configure
+from shopflow.sources.queue import decode_deliveries, is_object, parse_object
 
 
 def _deliveries(spark):
@@ -59,3 +62,9 @@ def test_plain_item_text_is_read_as_by_the_general_parser():
 
 def test_run_log_parses_item_lists_once(spark):
     assert _plan(quality.load_run_log(_deliveries(spark))).count("ArrowEvalPython") == 1
+
+
+def test_python_workers_hold_few_texts_at_a_time(spark):
+    configure(spark)
+    held = pandas_udf(lambda texts: texts.map(lambda _: len(texts)), "int")
+    assert spark.range(0, 5000, numPartitions=1).select(held("id").alias("held")).agg(F.max("held")).first()[0] <= 1000
