@@ -68,3 +68,14 @@ def test_python_workers_hold_few_texts_at_a_time(spark):
     configure(spark)
     held = pandas_udf(lambda texts: texts.map(lambda _: len(texts)), "int")
     assert spark.range(0, 5000, numPartitions=1).select(held("id").alias("held")).agg(F.max("held")).first()[0] <= 1000
+
+
+def test_one_reading_tells_whether_a_body_is_one_object(spark):
+    # Bodies made up for this test, most of them malformed.
+    texts = {' {"a": 1}\n': True, "{}": True, '{"a": 1} {': False, '{"a": 1}} x': False, '{"a": 1}] x': False, '{"a": 1}, {"a": 2}': False,
+             '{"a": 1}, "b": {"a": 2}': False, '{"a": 1},{"_none":"1"}] x': False, '[{"a": 1}]': False, "5": False, '""': False, "null": False,
+             "": False, "]": False, '{"a": 1': False}
+    parsed = parse_object(F.col("text"), StructType([StructField("a", StringType())]))
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", parsed.alias("parsed")).select("text", is_object(F.col("text"), F.col("parsed")))
+    assert {text: one for text, one in found.collect()} == texts
+    assert _plan(decode_deliveries(_deliveries(spark))).count("from_json(") == 1
