@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shopflow import schemas
 from shopflow.plans import gold, silver
-from shopflow.session import storage_root
-from shopflow.sources.tables import read_table, write_table
+from shopflow.session import new_run_dir
+from shopflow.sources.tables import read_table, write_and_read, write_table
 from shopflow.streaming.pipeline import bronze_rows
 
 LAYER_ORDER = ("bronze", "silver", "gold")
@@ -27,12 +27,12 @@ SNAPSHOT_TABLES = ("silver_items", "fact_event_items", "dim_items", "dim_users")
 def build_tables(messages: DataFrame) -> dict[str, DataFrame]:
     """The six layer tables from one set of silver messages.
 
-    The decoded messages are checkpointed to the shared storage folder, so the
-    six writes read them once instead of re-decoding, and a lost executor
-    recomputes from the checkpoint rather than from the raw deliveries.
+    The decoded messages are stored in the shared storage folder, so the six
+    writes don't decode them again, and each reads only the columns it needs.
     """
-    storage_root(messages.sparkSession)
-    m = silver.with_items(messages).checkpoint()
+    m = silver.with_items(messages).select(
+        "message_id", "user_id", "event_timestamp_micros", "event_name", "platform", "replay_text", "items", "items_flagged")
+    m = write_and_read(m.sparkSession, m, new_run_dir(m.sparkSession, "messages"), m.schema)
     return {
         "silver_events": silver.silver_events(m),
         "silver_items": silver.silver_items_from(m),

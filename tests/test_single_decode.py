@@ -79,3 +79,9 @@ def test_one_reading_tells_whether_a_body_is_one_object(spark):
     found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", parsed.alias("parsed")).select("text", is_object(F.col("text"), F.col("parsed")))
     assert {text: one for text, one in found.collect()} == texts
     assert _plan(decode_deliveries(_deliveries(spark))).count("from_json(") == 1
+
+
+def test_layer_tables_share_stored_messages_without_bodies(spark):
+    items = layers.build_tables(silver.silver_messages(_deliveries(spark)))["silver_items"]
+    assert "FileScan parquet" in _plan(items) and "body" not in _plan(items)
+    assert items.count() == 4
