@@ -16,17 +16,24 @@ from shopflow.plans.silver import silver_items_from, with_items
 from shopflow.schemas import ITEM_ATTRIBUTES
 
 
+# The item fields that item facts and the product dimension are made of.
+FACT_FIELDS = ("item_id", "item_name", "item_list_name", "item_list_id", "item_category", "item_brand", "price", "quantity",
+               "item_list_index", "item_params")
+PRODUCT_FIELDS = ("item_id", *ITEM_ATTRIBUTES)
+
+
 def _now(run_ts: Column | None) -> Column:
     return run_ts if run_ts is not None else F.current_timestamp()
 
 
-def sessionized_messages(messages: DataFrame, carry_items: bool = False) -> DataFrame:
+def sessionized_messages(messages: DataFrame, carry_items: bool = False, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Silver messages with ``session_number`` and ``session_id`` per user.
 
-    With ``carry_items`` the normalised ``items`` array travels with each event.
+    With ``carry_items`` the normalised ``items`` array travels with each event,
+    with the item ``fields`` that are named (default: all).
     """
     cols = ["message_id", "user_id", "event_timestamp_micros", "event_name", "platform"]
-    base = with_items(messages) if carry_items else messages
+    base = with_items(messages, fields) if carry_items else messages
     if carry_items:
         cols += ["items", "items_flagged"]
     s = sessionize(base.select(*cols))
@@ -55,17 +62,20 @@ def fact_events(messages: DataFrame, run_ts: Column | None = None) -> DataFrame:
 
 
 def fact_item_columns(items: DataFrame) -> list[Column]:
+    """The item fact columns that the silver columns of ``items`` give."""
     has_discount = F.col("discounts").isNotNull() | F.coalesce(F.col("discount_amount") > 0, F.lit(False))
     in_stock = F.when(F.col("in_stock") == 1, True).when(F.col("in_stock") == 0, False)
-    return [
-        F.col("item_record_id").alias("event_item_id"),
-        "event_id", "item_id", "item_name", "item_list_name", "item_list_id", "item_category", "item_brand",
-        "price", "total_price", "quantity",
-        F.coalesce("item_list_index", "item_index").alias("position_in_list"),
-        has_discount.alias("has_discount"),
-        "discount_amount",
-        in_stock.alias("in_stock"),
-    ]
+    position = F.coalesce("item_list_index", "item_index")
+    columns = {
+        "event_item_id": ("item_record_id", F.col("item_record_id")),
+        **{c: (c, F.col(c)) for c in ("event_id", "item_id", "item_name", "item_list_name", "item_list_id", "item_category", "item_brand",
+                                      "price", "total_price", "quantity")},
+        "position_in_list": ("item_list_index", position),
+        "has_discount": ("discounts", has_discount),
+        "discount_amount": ("discount_amount", F.col("discount_amount")),
+        "in_stock": ("in_stock", in_stock),
+    }
+    return [column.alias(name) for name, (source, column) in columns.items() if source in items.columns]
 
 
 def fact_event_items(messages: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def fact_event_items(messages: DataFrame) -> DataFrame:
     Every silver event is an event fact, so the existence check against the
     event facts is implied by building both from the same messages.
     """
-    return fact_event_items_from(with_items(messages))
+    return fact_event_items_from(with_items(messages, FACT_FIELDS))
 
 
 def fact_event_items_from(messages_with_items: DataFrame) -> DataFrame:
@@ -82,13 +92,15 @@ def fact_event_items_from(messages_with_items: DataFrame) -> DataFrame:
     return items.select(*fact_item_columns(items))
 
 
-def engagement_rows(messages: DataFrame, run_ts: Column | None = None) -> DataFrame:
+def engagement_rows(messages: DataFrame, run_ts: Column | None = None, fields: tuple[str, ...] = FACT_FIELDS) -> DataFrame:
     """Item facts of every event joined with their event fact (list name may be null).
 
+    ``fields`` names the item fields to read; columns that need others are left out.
+
     Built by exploding the sessionised events, so no join on ``event_id`` is needed.
     Extra columns ``event_name`` and ``platform`` come along for metrics.
     """
-    events = sessionized_messages(messages, carry_items=True)
+    events = sessionized_messages(messages, carry_items=True, fields=fields)
     events = events.select(*fact_event_columns(None, run_ts), "message_id", "items", "items_flagged")
     items = silver_items_from(
         events,
