@@ -126,7 +126,7 @@ def dim_items(messages: DataFrame) -> DataFrame:
     ``max_by`` over (event time, message id, item index) aggregates map-side, so a
     popular product is combined per partition before the shuffle.
     """
-    return dim_items_from(with_items(messages))
+    return dim_items_from(with_items(messages, PRODUCT_FIELDS))
 
 
 def dim_items_from(messages_with_items: DataFrame) -> DataFrame:
